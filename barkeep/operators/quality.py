@@ -14,14 +14,14 @@ from barkeep.functions.columns import broken_rules, trim_blanks
 from barkeep.operators import metrics
 
 QUALITY_CHECKS = [
-    ("Price Validation", F.col("valid_price_values") == 0),
-    ("Volume Validation", F.col("valid_volume") == 0),
-    ("High/Low Validation", F.col("valid_high_low") == 0),
-    ("Open Range Validation", F.col("valid_open_range") == 0),
-    ("Close Range Validation", F.col("valid_close_range") == 0),
-    ("Large Daily Moves", F.col("large_daily_move_flag") == 1),
+    ("Price Validation", "valid_price_values", 0),
+    ("Volume Validation", "valid_volume", 0),
+    ("High/Low Validation", "valid_high_low", 0),
+    ("Open Range Validation", "valid_open_range", 0),
+    ("Close Range Validation", "valid_close_range", 0),
+    ("Large Daily Moves", "large_daily_move_flag", 1),
 ]
-"""The six checks reported by :func:`quality_summary`, in report order."""
+"""The six checks reported by :func:`quality_summary`: name, flag column and the flagged value."""
 
 STAGING_REQUIRED = [
     "row_id", "batch_id", "symbol", "trade_date", "open", "high", "low", "close", "volume", "source", "ingested_at",
@@ -46,10 +46,12 @@ def health_check(core: DataFrame) -> DataFrame:
 def quality_summary(core: DataFrame) -> DataFrame:
     """Always six rows: each quality check and the number of core bars it flags."""
     flags = metrics.data_quality_flags(core)
-    counts = flags.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, cond) in enumerate(QUALITY_CHECKS)])
+    counts = flags.agg(*[
+        F.count_if(F.col(column) == value).alias(f"c{i}") for i, (_, column, value) in enumerate(QUALITY_CHECKS)
+    ])
     stack = F.array(*[
         F.struct(F.lit(name).alias("quality_check"), F.col(f"c{i}").cast("long").alias("flagged_records"))
-        for i, (name, _) in enumerate(QUALITY_CHECKS)
+        for i, (name, _, _) in enumerate(QUALITY_CHECKS)
     ])
     return counts.select(F.inline(stack))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barkeep.operators import audit, metrics, quality, reconcile, screens, summaries
 from barkeep.sources import vendor
@@ -130,7 +131,7 @@ def positive_momentum(spark: SparkSession, root: str) -> DataFrame:
 def symbol_metric_history(spark: SparkSession, root: str) -> DataFrame:
     """History of the symbol with the most core bars (the benchmark symbol in a typical feed)."""
     core = _t(spark, root).price_core
-    busiest = core.groupBy("symbol").count().orderBy("count", ascending=False).select("symbol").limit(1)
+    busiest = core.groupBy("symbol").count().orderBy(F.col("count").desc(), F.col("symbol")).select("symbol").limit(1)
     chosen = busiest.collect()
     return screens.symbol_metric_history(core, chosen[0]["symbol"] if chosen else "")
 
@@ -231,15 +232,18 @@ def unfinished_runs(spark: SparkSession, root: str) -> DataFrame:
 
 # -- landed vendor files -----------------------------------------------------
 
-DEFAULT_TICKERS = "AMYP, JIWRL,UHJDO"
 DEFAULT_RANGE = (dt.date(2026, 1, 1), dt.date(2026, 7, 1))
 
 
 def scan_landed_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Landed bars of every ticker that has any landed row, over the first half of 2026."""
-    v = _t(spark, root).vendor_bars
-    tickers = ",".join(r["t"] for r in v.selectExpr("btrim(ticker, ' \t') AS t").distinct().collect() if r["t"])
-    return vendor.scan_landed_bars(v, tickers, *DEFAULT_RANGE)
+    """Landed bars of every symbol already in core, over the first half of 2026.
+
+    The ticker list is the core symbol universe (one short string per listed
+    symbol), passed as the comma-separated argument a user would type.
+    """
+    t = _t(spark, root)
+    symbols = [r["symbol"] for r in t.price_core.select("symbol").distinct().collect()]
+    return vendor.scan_landed_bars(t.vendor_bars, ",".join(symbols), *DEFAULT_RANGE)
 
 
 def normalize_vendor_bars(spark: SparkSession, root: str) -> DataFrame:
