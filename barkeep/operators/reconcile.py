@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barkeep.functions.columns import all_same, broadcast_if_small
-from barkeep.schemas import BAR_VALUES, CORE_COLUMNS, KEY, STAGING_COLUMNS
+from barkeep.schemas import BAR_VALUES, KEY
 
 PRICE_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 BEST_COLUMNS = [*KEY, "open", "high", "low", "close", "adj_close", "volume", "source", "ingested_at", "source_priority"]
@@ -49,7 +49,7 @@ def _config_lookup(config: DataFrame, active_only: bool, name: str) -> DataFrame
 def rank_by_config(staging: DataFrame, config: DataFrame) -> DataFrame:
     """Staging rows with ``source_priority`` from the active configuration, NULL when not a candidate."""
     return staging.join(_config_lookup(config, True, "source_priority"), "source", "left").select(
-        *STAGING_COLUMNS, "source_priority"
+        *staging.columns, "source_priority"
     )
 
 
@@ -65,7 +65,7 @@ def _fixed_rank(source: Column, preferred: str) -> Column:
 def core_with_priority(core: DataFrame, config: DataFrame) -> DataFrame:
     """Core rows with ``core_priority``: their source's priority, active or not; NULL when unconfigured."""
     return core.join(_config_lookup(config, False, "core_priority"), "source", "left").select(
-        *CORE_COLUMNS, "core_priority"
+        *core.columns, "core_priority"
     )
 
 
@@ -85,22 +85,26 @@ def scope_condition(symbol=None, trade_date=None, source=None) -> Column:
     return cond
 
 
-def _ranked_bar() -> Column:
-    """Orderable struct: max() picks the best candidate, then carries its bar."""
+def _ranked_bar(columns: list[str]) -> Column:
+    """Orderable struct: max() picks the best candidate, then carries its bar.
+
+    The bar holds the value columns present in ``columns``, so a caller that
+    needs only sources and stamps reads only those from the scan.
+    """
     rank = F.struct(
         (-F.col("source_priority")).alias("neg_priority"),
         F.col("ingested_at").alias("stamp"),
         F.col("batch_id").alias("batch"),
         F.col("row_id").alias("row"),
     )
-    bar = F.struct(*[F.col(c) for c in BEST_COLUMNS[2:]])
+    bar = F.struct(*[F.col(c) for c in BEST_COLUMNS[2:] if c in columns])
     return F.struct(rank.alias("rank"), bar.alias("bar"))
 
 
 def active_source_rows(staging: DataFrame, config: DataFrame) -> DataFrame:
     """Staging rows from active configured sources with ``source_priority`` attached."""
     return staging.join(_config_lookup(config, True, "source_priority"), "source", "inner").select(
-        *STAGING_COLUMNS, "source_priority"
+        *staging.columns, "source_priority"
     )
 
 
@@ -108,7 +112,7 @@ def best_rows(candidates: DataFrame) -> DataFrame:
     """One winning row per key among ranked candidates (which carry ``source_priority``)."""
     return (
         candidates.groupBy(*KEY)
-        .agg(F.max(_ranked_bar()).alias("best"))
+        .agg(F.max(_ranked_bar(candidates.columns)).alias("best"))
         .select(*KEY, "best.bar.*")
     )
 
@@ -130,7 +134,7 @@ def key_summary(ranked: DataFrame, in_scope: Column | None = None) -> DataFrame:
     return ranked.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_total"),
         F.count_if(candidate).alias("n_scope"),
-        F.max(F.when(candidate, _ranked_bar())).alias("best"),
+        F.max(F.when(candidate, _ranked_bar(ranked.columns))).alias("best"),
     )
 
 
@@ -219,10 +223,28 @@ def rebuild_core(staging: DataFrame, config: DataFrame, now: dt.datetime) -> Dat
     )
 
 
+RANK_COLUMNS = ["row_id", "batch_id", *KEY, "source", "ingested_at"]
+"""Staging columns that decide a merge; prices are only carried, never compared."""
+
+
+def _rank_only(staging: DataFrame) -> DataFrame:
+    return staging.select(*RANK_COLUMNS)
+
+
+def _core_rank_only(core: DataFrame) -> DataFrame:
+    return core.select(*KEY, "source", "ingested_at")
+
+
 def upsert_metrics(core: DataFrame, staging: DataFrame, config: DataFrame, symbol=None, trade_date=None, source=None) -> DataFrame:
-    """One row with the five merge counters, computed without writing anything."""
-    summary = key_summary(rank_by_config(staging, config), scope_condition(symbol, trade_date, source))
-    plan = merge_plan(core_with_priority(core, config), summary)
+    """One row with the five merge counters, computed without writing anything.
+
+    Only keys, sources and stamps decide the counters, so only those columns
+    are read from staging and core.
+    """
+    ranked = _rank_only(staging).join(_config_lookup(config, True, "source_priority"), "source", "left")
+    summary = key_summary(ranked, scope_condition(symbol, trade_date, source))
+    cur = _core_rank_only(core).join(_config_lookup(config, False, "core_priority"), "source", "left")
+    plan = merge_plan(cur, summary)
     counters = merge_counters(plan)
     return plan.agg(*counters).select(
         "rows_in_staging_total", "rows_in_staging_scope", "best_rows_selected", "rows_updated", "rows_inserted"
@@ -233,15 +255,20 @@ def upsert_metrics(core: DataFrame, staging: DataFrame, config: DataFrame, symbo
 
 def _best_vs_core(staging: DataFrame, core: DataFrame, config: DataFrame) -> DataFrame:
     best = best_staging_rows(staging, config)
-    cur = core_with_priority(core, config).where(F.col("core_priority").isNotNull())
-    b = best.select(*KEY, F.struct(*BEST_COLUMNS[2:]).alias("new"))
+    cur = core.join(_config_lookup(config, False, "core_priority"), "source", "left").where(
+        F.col("core_priority").isNotNull()
+    )
+    b = best.select(*KEY, F.struct(*[c for c in best.columns if c not in KEY]).alias("new"))
     c = cur.select(*KEY, F.struct(*[x for x in cur.columns if x not in KEY]).alias("old"))
     return b.join(c, KEY, "inner")
 
 
 def upsert_updates(core: DataFrame, staging: DataFrame, config: DataFrame) -> DataFrame:
-    """Core rows the next merge replaces, with reason ``priority`` or ``freshness``."""
-    pairs = _best_vs_core(staging, core, config)
+    """Core rows the next merge replaces, with reason ``priority`` or ``freshness``.
+
+    Only keys, sources and stamps are read: values never decide a merge.
+    """
+    pairs = _best_vs_core(_rank_only(staging), _core_rank_only(core), config)
     new_p, old_p = F.col("new.source_priority"), F.col("old.core_priority")
     reason = (
         F.when(new_p < old_p, F.lit("priority"))
