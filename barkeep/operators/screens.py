@@ -130,6 +130,14 @@ def positive_momentum(core: DataFrame) -> DataFrame:
     return number_rows(m, [F.col("momentum_20d").desc(), F.col("symbol").asc(), F.col("trade_date").asc()])
 
 
+def ordered_series(metric: DataFrame) -> DataFrame:
+    """A per-bar metric in ``symbol, trade_date`` order: the data behind a line chart.
+
+    A global sort range-partitions the rows, so no task holds more than its range.
+    """
+    return metric.orderBy("symbol", "trade_date")
+
+
 def symbol_metric_history(core: DataFrame, symbol: str) -> DataFrame:
     """The full ordered metric history of one symbol (matched exactly), numbered from its earliest day.
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.operators import audit, metrics, quality, reconcile, screens, summaries
+from barkeep.operators import audit, feeds, metrics, quality, reconcile, screens, summaries
 from barkeep.sources import vendor
 from barkeep.sources.tables import TableFolder
 
@@ -202,6 +202,17 @@ def core_rebuild_drift(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.core_rebuild_drift(t.price_core, t.price_staging, t.source_priority)
 
 
+# -- feed monitoring ---------------------------------------------------------
+
+def ingestion_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.ingestion_lateness(_t(spark, root).price_staging)
+
+
+def source_win_share(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return feeds.source_win_share(t.price_staging, t.price_core, t.source_priority)
+
+
 # -- run audit ---------------------------------------------------------------
 
 def batch_run_state(spark: SparkSession, root: str) -> DataFrame:
