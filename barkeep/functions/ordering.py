@@ -42,16 +42,26 @@ def _with_offsets(df: DataFrame, name: str, offsets: list[int]) -> DataFrame:
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[str | Column], name: str = "position", start: int = 1, as_int: bool = True
+    df: DataFrame, order: Sequence[str | Column], name: str = "position", start: int = 1, as_int: bool = True,
+    split_ties: bool = False,
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, 3 ... following ``order``, which must be a total order.
+    """Add ``name`` = 1, 2, 3 ... following ``order``.
 
     The rows are range-partitioned and sorted on ``order``, then checkpointed
     (to the session's ``spark.checkpoint.dir``) so both passes see the same
-    partitions, even if an executor is lost in between.
+    partitions, even if an executor is lost in between. ``order`` should be a
+    total order; with ``split_ties`` rows equal on ``order`` (for example
+    repeated copies of one row) are told apart by their position in the input,
+    so a large group of equal rows is spread over several ranges instead of
+    filling one task.
     """
     order = list(order)
+    if split_ties:
+        df = df.withColumn("_tie", F.monotonically_increasing_id())
+        order = [*order, F.col("_tie")]
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    if split_ties:
+        ordered = ordered.drop("_tie")
     offsets, _ = _partition_offsets(ordered, start)
     out = _with_offsets(ordered, name, offsets)
     if as_int:
