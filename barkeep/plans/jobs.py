@@ -124,9 +124,9 @@ def ingest_ticker_range(spark: SparkSession, root: str) -> DataFrame:
     """Stage one feed's landed bars of every core symbol for the first half of 2026 as one batch and merge."""
     store = _store(spark, root, "ingest-range")
     t = TableFolder(spark, root)
-    symbols = ",".join(r["symbol"] for r in t.price_core.select("symbol").distinct().collect())
+    universe = t.price_core.select(F.col("symbol").alias("ticker"))
     try:
-        staged, _ = ingest.ingest_ticker_range(store, t.vendor_bars, RANGE_SOURCE, symbols, *RANGE, RUN_TIME)
+        staged, _ = ingest.ingest_ticker_range(store, t.vendor_bars, RANGE_SOURCE, universe, *RANGE, RUN_TIME)
     except ingest.LandingRejected:
         return store.staging().limit(0)
     return staged.rows_frame(store)

@@ -249,12 +249,12 @@ DEFAULT_RANGE = (dt.date(2026, 1, 1), dt.date(2026, 7, 1))
 def scan_landed_bars(spark: SparkSession, root: str) -> DataFrame:
     """Landed bars of every symbol already in core, over the first half of 2026.
 
-    The ticker list is the core symbol universe (one short string per listed
-    symbol), passed as the comma-separated argument a user would type.
+    The ticker list is the core symbol universe, passed as a DataFrame so it
+    stays distributed.
     """
     t = _t(spark, root)
-    symbols = [r["symbol"] for r in t.price_core.select("symbol").distinct().collect()]
-    return vendor.scan_landed_bars(t.vendor_bars, ",".join(symbols), *DEFAULT_RANGE)
+    universe = t.price_core.select(F.col("symbol").alias("ticker"))
+    return vendor.scan_landed_bars(t.vendor_bars, universe, *DEFAULT_RANGE)
 
 
 def normalize_vendor_bars(spark: SparkSession, root: str) -> DataFrame:
