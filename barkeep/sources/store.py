@@ -129,6 +129,12 @@ class PriceStore:
     def staging(self) -> DataFrame:
         return self.read_appended("price_staging", STAGING)
 
+    def staging_writes(self, writes: list[str]) -> DataFrame:
+        """Staging rows of the given committed writes only."""
+        if not writes:
+            return self.spark.createDataFrame([], STAGING)
+        return self.spark.read.schema(STAGING).parquet(*[f"{self.path('price_staging')}/{w}" for w in writes])
+
     def batch_runs(self) -> DataFrame:
         return self.read_appended("batch_runs", BATCH_RUNS)
 
