@@ -63,16 +63,30 @@ def large_move_expr(threshold: float = LARGE_MOVE_THRESHOLD, prev: str | Column
     return flag((prev > 0) & adj.isNotNull() & moved)
 
 
+def running_totals(df: DataFrame) -> DataFrame:
+    """Add ``_price_sum`` and ``_price_count``: running sum and count of adj_close per symbol.
+
+    Both grow row by row (an unbounded-preceding frame is evaluated
+    incrementally), so any trailing window sum is a difference of two running
+    totals -- exact in decimals, and linear instead of re-adding every frame.
+    """
+    upto = by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns({
+        "_price_sum": F.sum("adj_close").over(upto),
+        "_price_count": F.count("adj_close").over(upto),
+    })
+
+
 def moving_average_expr(rows: int) -> Column:
     """Mean of the trailing ``rows`` adj_close values, truncated to six places.
 
-    NULL unless all ``rows`` rows exist and carry a price: ``count`` skips
-    NULLs, so a full count proves both.
+    Needs the columns of :func:`running_totals`. NULL unless all ``rows`` rows
+    exist and carry a price: the count skips NULLs, so a full count proves both.
     """
-    frame = trailing(rows)
-    total = F.sum("adj_close").over(frame)
-    full = F.count("adj_close").over(frame) == rows
-    return F.when(full, truncate_decimal(total / F.lit(rows), 6).cast(PRICE))
+    back_sum = F.coalesce(F.lag("_price_sum", rows).over(by_symbol()), F.lit(0))
+    back_count = F.coalesce(F.lag("_price_count", rows).over(by_symbol()), F.lit(0))
+    full = (F.col("_price_count") - back_count) == rows
+    return F.when(full, truncate_decimal((F.col("_price_sum") - back_sum) / F.lit(rows), 6).cast(PRICE))
 
 
 def momentum_expr(rows: int = MOMENTUM_ROWS) -> Column:
@@ -125,7 +139,7 @@ def rolling_volatility(core: DataFrame, rows: int = VOLATILITY_ROWS) -> DataFram
 
 def moving_averages(core: DataFrame, windows: Sequence[int] = AVERAGE_ROWS) -> DataFrame:
     """Trailing moving averages of the adjusted close (default 20 and 50 rows)."""
-    return core.select(
+    return running_totals(core).select(
         "symbol", "trade_date", "adj_close",
         *[moving_average_expr(n).alias(f"moving_{n}d_average") for n in windows],
     )
@@ -171,7 +185,7 @@ def bar_metrics_wide(core: DataFrame) -> DataFrame:
     volatility is a second window over the first one's output on the same
     specification, which Spark evaluates without another shuffle.
     """
-    first = core.select(
+    first = running_totals(core).select(
         "symbol", "trade_date", "adj_close",
         previous_close(1).alias("previous_adj_close"),
         moving_average_expr(20).alias("moving_20d_average"),

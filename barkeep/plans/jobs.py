@@ -31,8 +31,8 @@ RANGE_SOURCE = "atlas_feed"
 RANGE = (dt.date(2026, 1, 1), dt.date(2026, 7, 1))
 
 
-def _store(spark: SparkSession, root: str, name: str) -> PriceStore:
-    return PriceStore.create_from_tables(spark, work_folder(spark, name), root)
+def _store(spark: SparkSession, root: str, name: str, tables: tuple[str, ...] = PriceStore.STORED) -> PriceStore:
+    return PriceStore.create_from_tables(spark, work_folder(spark, name), root, tables)
 
 
 def upsert_core_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -51,14 +51,14 @@ def upsert_core_prices_scoped(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_fixed_priority(spark: SparkSession, root: str) -> DataFrame:
     """Merge without configuration, the default preferred source first; the new core."""
-    store = _store(spark, root, "upsert-fixed")
+    store = _store(spark, root, "upsert-fixed", ("price_staging", "price_core", "merge_runs"))
     merge.run_merge(store, RUN_TIME, preferred="atlas_feed")
     return store.core()
 
 
 def rebuild_core_from_staging(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild core from all staged history into a new table; the rebuilt table."""
-    store = _store(spark, root, "rebuild")
+    store = _store(spark, root, "rebuild", ("price_staging", "source_priority"))
     version = merge.rebuild_core(store, RUN_TIME)
     from barkeep.schemas import CORE
 
@@ -67,7 +67,7 @@ def rebuild_core_from_staging(spark: SparkSession, root: str) -> DataFrame:
 
 def load_source_config(spark: SparkSession, root: str) -> DataFrame:
     """Validate the folder's source configuration and make it current; the loaded rows."""
-    store = _store(spark, root, "config")
+    store = _store(spark, root, "config", ("source_priority",))
     try:
         return config_plan.load_source_config(store, TableFolder(spark, root).source_priority)
     except config_plan.ConfigRejected:
@@ -76,13 +76,13 @@ def load_source_config(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_metrics_wide(spark: SparkSession, root: str) -> DataFrame:
     """Compute and store every per-bar metric; the stored table."""
-    store = _store(spark, root, "metrics")
+    store = _store(spark, root, "metrics", ("price_core",))
     return metric_store.write_metrics(store)
 
 
 def incremental_metric_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Store all metrics, then recompute those dated on or after the refresh date; the refreshed rows."""
-    store = _store(spark, root, "metrics-refresh")
+    store = _store(spark, root, "metrics-refresh", ("price_core",))
     metric_store.write_metrics(store)
     return metric_store.refresh_metrics(store, REFRESH_FROM)
 
@@ -134,14 +134,14 @@ def ingest_ticker_range(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_landed_bars(spark: SparkSession, root: str) -> DataFrame:
     """Append every valid landing to staging as its own batch; the appended rows."""
-    store = _store(spark, root, "stage")
+    store = _store(spark, root, "stage", ("price_staging", "batch_runs"))
     staged = ingest.stage_landed_bars(store, TableFolder(spark, root).vendor_bars, RUN_TIME)
     return staged.rows_frame(store)
 
 
 def stream_stage_landings(spark: SparkSession, root: str) -> DataFrame:
     """Stream the folder's landed vendor files into staging; the appended rows."""
-    store = _store(spark, root, "stream-stage")
+    store = _store(spark, root, "stream-stage", ("price_staging", "batch_runs"))
     before = store.staging_high_marks()[0]
     streams.stream_stage_landings(
         store, root, f"{store.root}/_checkpoints/stage", RUN_TIME, pattern="vendor_bars*.parquet"
@@ -151,7 +151,7 @@ def stream_stage_landings(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_upsert_core(spark: SparkSession, root: str) -> DataFrame:
     """Stream the folder's staged rows into core, merging per micro-batch; the final core."""
-    store = _store(spark, root, "stream-upsert")
+    store = _store(spark, root, "stream-upsert", ("price_core", "source_priority", "merge_runs"))
     streams.stream_upsert_core(
         store, root, f"{store.root}/_checkpoints/upsert", RUN_TIME, pattern="price_staging*.parquet"
     )

@@ -83,15 +83,20 @@ class PriceStore:
         return f"{self.root}/{table}"
 
     # -- creation ------------------------------------------------------------
+    STORED = ("price_staging", "price_core", "source_priority", "batch_runs", "merge_runs")
+
     @classmethod
-    def create_from_tables(cls, spark: SparkSession, root: str, tables_dir: str) -> "PriceStore":
+    def create_from_tables(
+        cls, spark: SparkSession, root: str, tables_dir: str, tables: tuple[str, ...] = STORED
+    ) -> "PriceStore":
         """A new store seeded from a folder of ``<name>.parquet`` tables (a one-time import)."""
         store = cls(spark, root)
-        store.append("price_staging", read_table(spark, tables_dir, "price_staging"), "import")
-        store.write_version("price_core", read_table(spark, tables_dir, "price_core"))
-        store.write_version("source_priority", read_table(spark, tables_dir, "source_priority"))
-        store.append("batch_runs", read_table(spark, tables_dir, "batch_runs").coalesce(1), "import")
-        store.append("merge_runs", read_table(spark, tables_dir, "merge_runs").coalesce(1), "import")
+        for name in tables:
+            df = read_table(spark, tables_dir, name)
+            if name in ("price_core", "source_priority"):
+                store.write_version(name, df)
+            else:
+                store.append(name, df.coalesce(1) if name.endswith("_runs") else df, "import")
         return store
 
     # -- append-only tables --------------------------------------------------
