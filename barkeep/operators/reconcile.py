@@ -186,8 +186,8 @@ def next_core(plan: DataFrame, now: dt.datetime) -> DataFrame:
 def merge_counters(plan: DataFrame) -> list[Column]:
     """The five counters a merge run logs, as aggregate expressions over ``plan``."""
     return [
-        F.sum("n_total").cast("long").alias("rows_in_staging_total"),
-        F.sum("n_scope").cast("long").alias("rows_in_staging_scope"),
+        F.coalesce(F.sum("n_total"), F.lit(0)).cast("long").alias("rows_in_staging_total"),
+        F.coalesce(F.sum("n_scope"), F.lit(0)).cast("long").alias("rows_in_staging_scope"),
         F.count("best").cast("long").alias("best_rows_selected"),
         F.count_if(F.col("action") == "update").cast("long").alias("rows_updated"),
         F.count_if(F.col("action") == "insert").cast("long").alias("rows_inserted"),
