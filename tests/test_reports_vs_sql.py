@@ -2,9 +2,9 @@
 
 import pytest
 
-from barkeep.operators.sql import available, reference_sql
+from barkeep.operators.sql import available, duckdb_statement
 from barkeep.plans import reports
-from tests.oracle import compare
+from tests.duckdb_check import compare
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -12,5 +12,5 @@ from tests.oracle import compare
 def test_report_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     df = getattr(reports, name)(spark, root)
-    problems = compare(df, reference_sql(name), root)
+    problems = compare(df, duckdb_statement(name), root)
     assert not problems, "\n".join(problems)
