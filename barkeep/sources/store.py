@@ -42,6 +42,14 @@ LEDGER = T.StructType([
 
 QUARANTINE = T.StructType([*VENDOR_BARS.fields, T.StructField("batch_id", T.LongType())])
 
+MARKS = T.StructType([
+    T.StructField("write", T.StringType()),
+    T.StructField("max_batch_id", T.LongType()),
+    T.StructField("max_row_id", T.LongType()),
+    T.StructField("max_ingested_at", T.TimestampNTZType()),
+])
+"""Per staging write, the largest ids and stamp it may hold (recorded before the write)."""
+
 
 class FileSystem:
     """Listing and existence checks through the session's Hadoop file system."""
@@ -190,11 +198,36 @@ class PriceStore:
         return self.read_version("source_priority", SOURCE_PRIORITY, version)
 
     # -- ids and stamps ------------------------------------------------------
+    def record_marks(self, write: str, max_batch_id: int, max_row_id: int, max_ingested_at: dt.datetime) -> None:
+        """Record the high marks of a staging write before making it, so later batches skip the scan.
+
+        A mark written for a write that then fails only over-estimates, which
+        keeps new ids and stamps above everything staged.
+        """
+        df = self.spark.createDataFrame([(write, max_batch_id, max_row_id, max_ingested_at)], MARKS)
+        self.append("staging_marks", df.coalesce(1), f"{write}-marks")
+
     def staging_high_marks(self) -> tuple[int, int, dt.datetime | None]:
-        """Largest batch_id (staging and batch log), largest row_id and latest stamp in staging."""
-        s = self.staging().agg(F.max("batch_id"), F.max("row_id"), F.max("ingested_at")).first()
-        b = self.batch_runs().agg(F.max("batch_id")).first()
-        return max(s[0] or 0, b[0] or 0), s[1] or 0, s[2]
+        """Largest batch_id (staging and batch log), largest row_id and latest stamp in staging.
+
+        Writes with a recorded mark are not read; only the others (such as an
+        import) are scanned.
+        """
+        writes = self._committed_writes("price_staging")
+        marks = self.read_appended("staging_marks", MARKS).where(
+            F.col("write").isin(writes) if writes else F.lit(False)
+        )
+        marked = {r["write"] for r in marks.select("write").collect()}
+        unmarked = [w for w in writes if w not in marked]
+        parts = [marks.agg(F.max("max_batch_id"), F.max("max_row_id"), F.max("max_ingested_at")).first()]
+        if unmarked:
+            scanned = self.spark.read.schema(STAGING).parquet(*[f"{self.path('price_staging')}/{w}" for w in unmarked])
+            parts.append(scanned.agg(F.max("batch_id"), F.max("row_id"), F.max("ingested_at")).first())
+        b = self.batch_runs().agg(F.max("batch_id")).first()[0] or 0
+        batch = max([b] + [p[0] for p in parts if p[0] is not None])
+        row = max([0] + [p[1] for p in parts if p[1] is not None])
+        stamps = [p[2] for p in parts if p[2] is not None]
+        return batch, row, max(stamps) if stamps else None
 
     def next_run_id(self) -> int:
         return (self.merge_runs().agg(F.max("run_id")).first()[0] or 0) + 1
