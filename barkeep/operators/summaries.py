@@ -39,40 +39,43 @@ def return_describe(core: DataFrame) -> DataFrame:
     )
 
 
-def return_box_stats(core: DataFrame, whis: float = WHISKER) -> DataFrame:
-    """Quartiles and whiskers per symbol, as a box plot draws them."""
+def _with_box(core: DataFrame, whis: float) -> DataFrame:
+    """Non-NULL daily returns with their symbol's quartiles and whiskers on every row.
+
+    Quartiles and whiskers are whole-partition window aggregates over the
+    same ``symbol`` partitioning the returns already have, so box stats and
+    outliers need one shuffle and no join.
+    """
     r = metrics.daily_returns(core).where(F.col("daily_return").isNotNull())
     whole = Window.partitionBy("symbol")
-    with_q = r.select(
-        "symbol", "daily_return",
-        F.percentile("daily_return", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(whole).alias("q"),
-    ).select("symbol", "daily_return", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    q = F.percentile("daily_return", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(whole)
+    with_q = r.select("symbol", "trade_date", "daily_return", q.alias("q")).select(
+        "symbol", "trade_date", "daily_return",
+        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
+    )
     iqr = F.col("q3") - F.col("q1")
-    low_fence = F.col("q1") - F.lit(whis) * iqr
-    high_fence = F.col("q3") + F.lit(whis) * iqr
     ret = F.col("daily_return")
-    return (
-        with_q.groupBy("symbol", "q1", "median", "q3")
-        .agg(
-            F.min(F.when(ret >= low_fence, ret)).alias("lo"),
-            F.max(F.when(ret <= high_fence, ret)).alias("hi"),
-        )
-        .select(
-            "symbol", "q1", "median", "q3",
-            (F.col("q3") - F.col("q1")).alias("iqr"),
-            F.least("lo", "q1").alias("whisker_low"),
-            F.greatest("hi", "q3").alias("whisker_high"),
-        )
+    low = F.min(F.when(ret >= F.col("q1") - F.lit(whis) * iqr, ret)).over(whole)
+    high = F.max(F.when(ret <= F.col("q3") + F.lit(whis) * iqr, ret)).over(whole)
+    return with_q.select(
+        "*", iqr.alias("iqr"),
+        F.least(low, F.col("q1")).alias("whisker_low"),
+        F.greatest(high, F.col("q3")).alias("whisker_high"),
     )
 
 
+def return_box_stats(core: DataFrame, whis: float = WHISKER) -> DataFrame:
+    """Quartiles and whiskers per symbol, as a box plot draws them."""
+    box = _with_box(core, whis)
+    cols = ["q1", "median", "q3", "iqr", "whisker_low", "whisker_high"]
+    return box.groupBy("symbol").agg(*[F.first(c).alias(c) for c in cols])
+
+
 def return_outliers(core: DataFrame, whis: float = WHISKER) -> DataFrame:
     """Daily returns strictly outside their symbol's whiskers."""
-    r = metrics.daily_returns(core).where(F.col("daily_return").isNotNull())
-    box = return_box_stats(core, whis).select("symbol", "whisker_low", "whisker_high")
     ret = F.col("daily_return")
     return (
-        r.join(box, "symbol")
+        _with_box(core, whis)
         .where((ret < F.col("whisker_low")) | (ret > F.col("whisker_high")))
         .select("symbol", "trade_date", "daily_return", "whisker_low", "whisker_high")
     )
