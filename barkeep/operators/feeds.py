@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barkeep.functions.columns import exact_decimal
+from barkeep.operators import reconcile
 from barkeep.schemas import KEY
 
+DISAGREEMENT_TOLERANCE = 0.01
+
 LATENESS_QUANTILES = (("median_days", 0.5), ("p90_days", 0.9))
 
 
@@ -66,3 +70,31 @@ def source_win_share(staging: DataFrame, core: DataFrame, config: DataFrame) ->
         F.coalesce("core_bars", F.lit(0)).cast("long").alias("core_bars"),
         F.when(F.col("all_bars") > 0, F.coalesce("core_bars", F.lit(0)) / F.col("all_bars")).alias("core_share"),
     )
+
+
+def source_disagreements(staging: DataFrame, config: DataFrame, tolerance: float = DISAGREEMENT_TOLERANCE) -> DataFrame:
+    """Bars where an active source's latest version disagrees with the winning bar.
+
+    Per (symbol, trade_date, source) the latest version (latest ``ingested_at``,
+    then highest ``batch_id`` and ``row_id``) is compared with the merge's
+    winner for that key; a row is listed when its close differs from the
+    winner's by more than ``tolerance`` times the winner's close, decided on
+    decimals. Each source is compared with the winner only, never with every
+    other source, so a key yields at most one row per source.
+    """
+    candidates = reconcile.active_source_rows(staging.select(*reconcile.RANK_COLUMNS, "close"), config)
+    latest = candidates.groupBy(*KEY, "source").agg(
+        F.max(F.struct("ingested_at", "batch_id", "row_id", "close")).alias("v")
+    ).select(*KEY, "source", F.col("v.close").alias("close"))
+    winners = reconcile.best_staging_rows(staging.select(*reconcile.RANK_COLUMNS, "close"), config).select(
+        *KEY, F.col("source").alias("winner_source"), F.col("close").alias("winner_close")
+    )
+    gap = F.abs(F.col("close") - F.col("winner_close"))
+    return (
+        latest.join(winners, KEY)
+        .where((F.col("source") != F.col("winner_source")) & (gap > F.col("winner_close") * exact_decimal(tolerance)))
+        .select(
+            *KEY, "source", "close", "winner_source", "winner_close",
+            (gap.cast("double") / F.col("winner_close").cast("double")).alias("relative_difference"),
+        )
+    )

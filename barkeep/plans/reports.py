@@ -208,6 +208,11 @@ def ingestion_lateness(spark: SparkSession, root: str) -> DataFrame:
     return feeds.ingestion_lateness(_t(spark, root).price_staging)
 
 
+def source_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return feeds.source_disagreements(t.price_staging, t.source_priority)
+
+
 def source_win_share(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return feeds.source_win_share(t.price_staging, t.price_core, t.source_priority)
