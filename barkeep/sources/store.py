@@ -70,6 +70,12 @@ class FileSystem:
         """True when ``path`` holds a completed Spark write (its ``_SUCCESS`` marker)."""
         return self.exists(f"{path.rstrip('/')}/_SUCCESS")
 
+    def committed_children(self, path: str) -> list[str]:
+        """Names of the sub-folders of ``path`` holding ``_SUCCESS``, from one glob listing."""
+        fs, p = self._path(f"{path.rstrip('/')}/*/_SUCCESS")
+        found = fs.globStatus(p)
+        return [] if found is None else [s.getPath().getParent().getName() for s in found]
+
     def children(self, path: str) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):
@@ -109,8 +115,7 @@ class PriceStore:
 
     # -- append-only tables --------------------------------------------------
     def _committed_writes(self, table: str) -> list[str]:
-        base = self.path(table)
-        return [name for name in self.fs.children(base) if self.fs.committed(f"{base}/{name}")]
+        return sorted(self.fs.committed_children(self.path(table)))
 
     def is_written(self, table: str, write: str) -> bool:
         """True when a write named ``write`` (or a retry of it) was committed to ``table``."""
@@ -169,12 +174,8 @@ class PriceStore:
     # -- versioned snapshots -------------------------------------------------
     def versions(self, table: str) -> list[int]:
         """Committed versions of a snapshot table, oldest first."""
-        base = self.path(table)
-        out = []
-        for name in self.fs.children(base):
-            if name.startswith("version=") and self.fs.committed(f"{base}/{name}"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        names = self.fs.committed_children(self.path(table))
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
 
     def write_version(self, table: str, df: DataFrame) -> int:
         """Write ``df`` as the next version of ``table``; it becomes current once committed."""
