@@ -6,6 +6,7 @@ code generation; none calls Python per row.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,15 @@ WHITESPACE = " \t"
 """Characters trimmed from the ends of tickers and symbols: space and tab."""
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal holding ``value``'s wall-clock time.
+
+    Built from text, so neither the session time zone nor the Python
+    process's zone can shift it (a plain ``lit(datetime)`` is zone-aware).
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

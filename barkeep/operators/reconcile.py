@@ -31,7 +31,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barkeep.functions.columns import all_same, broadcast_if_small
+from barkeep.functions.columns import all_same, broadcast_if_small, wall_clock
 from barkeep.schemas import BAR_VALUES, KEY
 
 PRICE_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -173,7 +173,7 @@ def merge_plan(core_ranked: DataFrame, summary: DataFrame) -> DataFrame:
 
 def next_core(plan: DataFrame, now: dt.datetime) -> DataFrame:
     """The core table after applying ``plan`` at run time ``now``."""
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = wall_clock(now)
     take = F.col("action").isin("insert", "update")
     values = [F.when(take, F.col(f"best.bar.{c}")).otherwise(F.col(f"cur.{c}")).alias(c) for c in BAR_VALUES]
     return plan.where(F.col("action") != "none").select(
@@ -217,7 +217,7 @@ def upsert_fixed_priority(
 
 def rebuild_core(staging: DataFrame, config: DataFrame, now: dt.datetime) -> DataFrame:
     """Core rebuilt from all staged history: every key's best candidate, both stamps ``now``."""
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = wall_clock(now)
     return best_staging_rows(staging, config).select(
         *KEY, *BAR_VALUES, now_lit.alias("core_created_at"), now_lit.alias("core_last_updated_at")
     )
