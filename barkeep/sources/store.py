@@ -9,7 +9,7 @@ Layout under one root folder (any Hadoop-compatible file system)::
     merge_runs/<write>/          append-only merge log, one row per state change
     landing_batches/<write>/     which batch staged (or rejected) which landing
     quarantine/<write>/          landed rows of rejected landings
-    bar_metrics/trade_month=M/   stored per-bar metrics
+    bar_metrics/trade_month=M/version=V/   stored per-bar metrics (see barkeep.plans.metric_store)
 
 Parquet has no transactions. A new core is written to a new ``version=N``
 folder and becomes current only when Spark's job commit writes ``_SUCCESS``,
@@ -58,6 +58,12 @@ class FileSystem:
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
+    def glob(self, pattern: str) -> list[str]:
+        """Paths matching a glob ``pattern``, from one listing call."""
+        fs, p = self._path(pattern)
+        found = fs.globStatus(p)
+        return [] if found is None else [s.getPath().toString() for s in found]
+
     def _path(self, path: str):
         p = self._jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self._conf), p
@@ -72,9 +78,7 @@ class FileSystem:
 
     def committed_children(self, path: str) -> list[str]:
         """Names of the sub-folders of ``path`` holding ``_SUCCESS``, from one glob listing."""
-        fs, p = self._path(f"{path.rstrip('/')}/*/_SUCCESS")
-        found = fs.globStatus(p)
-        return [] if found is None else [s.getPath().getParent().getName() for s in found]
+        return [m.rstrip("/").split("/")[-2] for m in self.glob(f"{path.rstrip('/')}/*/_SUCCESS")]
 
     def children(self, path: str) -> list[str]:
         fs, p = self._path(path)
