@@ -50,7 +50,7 @@ def latest_ma_snapshot(core: DataFrame) -> DataFrame:
     )
 
 
-def _bullish(df: DataFrame) -> Column:
+def _bullish() -> Column:
     fast, slow = F.col("moving_20d_average"), F.col("moving_50d_average")
     return fast.isNotNull() & slow.isNotNull() & (fast > slow)
 
@@ -58,7 +58,7 @@ def _bullish(df: DataFrame) -> Column:
 def bullish_snapshot(core: DataFrame) -> DataFrame:
     """Symbols whose last known 20-row average is strictly above the last known 50-row average."""
     snap = latest_ma_snapshot(core)
-    return snap.where(_bullish(snap))
+    return snap.where(_bullish())
 
 
 def ma_crossover_screen(core: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def ma_crossover_screen(core: DataFrame) -> DataFrame:
     newest = ma.groupBy("symbol").agg(F.max(F.struct(*cols)).alias("row")).select(
         "symbol", *[F.col(f"row.{c}").alias(c) for c in cols]
     )
-    screen = newest.where(_bullish(newest)).withColumn(
+    screen = newest.where(_bullish()).withColumn(
         "gap", F.col("moving_20d_average") - F.col("moving_50d_average")
     )
     return number_rows(screen, [F.col("gap").desc(), F.col("symbol").asc()]).select(

@@ -3,7 +3,6 @@
 import math
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from barkeep.operators import metrics, screens

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barkeep.functions.ordering import assign_ids, number_rows, top_k
 from barkeep.operators import audit, metrics, reconcile, summaries
 from barkeep.plans import config as config_plan
-from barkeep.schemas import CORE, SOURCE_PRIORITY
+from barkeep.schemas import SOURCE_PRIORITY
 from barkeep.sources.store import PriceStore
 from tests.builders import batch_log, config, core_rows, merge_log
 
