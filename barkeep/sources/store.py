@@ -113,8 +113,12 @@ class PriceStore:
             df = read_table(spark, tables_dir, name)
             if name in ("price_core", "source_priority"):
                 store.write_version(name, df)
-            else:
-                store.append(name, df.coalesce(1) if name.endswith("_runs") else df, "import")
+                continue
+            if name == "price_staging":
+                top = df.agg(F.max("batch_id"), F.max("row_id"), F.max("ingested_at")).first()
+                if top[0] is not None:
+                    store.record_marks("import", top[0], top[1], top[2])
+            store.append(name, df.coalesce(1) if name.endswith("_runs") else df, "import")
         return store
 
     # -- append-only tables --------------------------------------------------
