@@ -1,7 +1,7 @@
 """Command line: ``python -m barkeep <command> ...`` (or through ``spark-submit``).
 
 Commands
-    import STORE TABLES        seed a new store from a folder of <table>.parquet files
+    import STORE TABLES        seed a new store from a folder of <table>.parquet files (--link: read them in place)
     merge STORE                merge staging into core (optionally scoped)
     ingest-range STORE LANDED  stage one feed's bars for tickers and dates as one batch, then merge
     ingest-all STORE LANDED    stage and merge every landing not yet staged, in landed order
@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("import", help="seed a new store from a folder of tables")
     s.add_argument("store")
     s.add_argument("tables")
+    s.add_argument("--link", action="store_true", help="read the tables in place instead of copying them")
 
     s = sub.add_parser("merge", help="merge staging into core")
     s.add_argument("store")
@@ -66,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(master=args.master)
     if args.command == "import":
-        PriceStore.create_from_tables(spark, args.store, args.tables)
+        PriceStore.create_from_tables(spark, args.store, args.tables, copy=not args.link)
     elif args.command == "merge":
         run = merge.run_merge(
             PriceStore(spark, args.store), _now(args.now), symbol=args.symbol, trade_date=args.trade_date,

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barkeep.schemas import BATCH_RUNS, CORE, MERGE_RUNS, SOURCE_PRIORITY, STAGING, VENDOR_BARS
-from barkeep.sources.tables import read_table
+from barkeep.sources.tables import read_table, table_path
 
 LEDGER = T.StructType([
     T.StructField("landing_id", T.LongType()),
@@ -42,6 +42,13 @@ LEDGER = T.StructType([
 
 QUARANTINE = T.StructType([*VENDOR_BARS.fields, T.StructField("batch_id", T.LongType())])
 
+LINKS = T.StructType([
+    T.StructField("table", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("path", T.StringType()),
+])
+"""Existing table files a store reads in place, as if they were its own first write or version."""
+
 MARKS = T.StructType([
     T.StructField("write", T.StringType()),
     T.StructField("max_batch_id", T.LongType()),
@@ -95,6 +102,7 @@ class PriceStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
+        self._linked: dict[str, list[tuple[str, str]]] | None = None
 
     # -- paths ---------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -105,25 +113,58 @@ class PriceStore:
 
     @classmethod
     def create_from_tables(
-        cls, spark: SparkSession, root: str, tables_dir: str, tables: tuple[str, ...] = STORED
+        cls, spark: SparkSession, root: str, tables_dir: str, tables: tuple[str, ...] = STORED, copy: bool = False,
     ) -> "PriceStore":
-        """A new store seeded from a folder of ``<name>.parquet`` tables (a one-time import)."""
+        """A new store over a folder of ``<name>.parquet`` tables.
+
+        By default the tables are linked in place: the store reads them as its
+        first write (or version) and never writes to them, so adopting a large
+        existing staging table costs one scan for its high marks, not a copy.
+        With ``copy`` the tables are copied into the store instead.
+        """
         store = cls(spark, root)
         for name in tables:
             df = read_table(spark, tables_dir, name)
-            if name in ("price_core", "source_priority"):
+            write = "import"
+            if not copy:
+                write = store.link(name, table_path(tables_dir, name))
+            elif name in ("price_core", "source_priority"):
                 store.write_version(name, df)
                 continue
             if name == "price_staging":
                 top = df.agg(F.max("batch_id"), F.max("row_id"), F.max("ingested_at")).first()
                 if top[0] is not None:
-                    store.record_marks("import", top[0], top[1], top[2])
-            store.append(name, df.coalesce(1) if name.endswith("_runs") else df, "import")
+                    store.record_marks(write, top[0], top[1], top[2])
+            if copy:
+                store.append(name, df.coalesce(1) if name.endswith("_runs") else df, write)
         return store
 
+    def link(self, table: str, path: str) -> str:
+        """Read existing files at ``path`` as part of ``table`` without copying them; returns the link name."""
+        name = f"linked-{uuid.uuid4().hex[:12]}"
+        row = self.spark.createDataFrame([(table, name, path)], LINKS)
+        self.append("links", row.coalesce(1), name)
+        self._linked = None
+        return name
+
+    def _links(self, table: str) -> list[tuple[str, str]]:
+        if table == "links":
+            return []
+        if self._linked is None:
+            rows = self.read_appended("links", LINKS).collect()
+            self._linked = {}
+            for r in sorted(rows, key=lambda r: r["name"]):
+                self._linked.setdefault(r["table"], []).append((r["name"], r["path"]))
+        return self._linked.get(table, [])
+
     # -- append-only tables --------------------------------------------------
+    def _sources(self, table: str) -> list[tuple[str, str]]:
+        """(name, path) of every readable part of an append-only table: links, then committed writes."""
+        own = [(n, f"{self.path(table)}/{n}") for n in sorted(self.fs.committed_children(self.path(table)))]
+        return self._links(table) + own
+
     def _committed_writes(self, table: str) -> list[str]:
-        return sorted(self.fs.committed_children(self.path(table)))
+        return [name for name, _ in self._sources(table)]
 
     def is_written(self, table: str, write: str) -> bool:
         """True when a write named ``write`` (or a retry of it) was committed to ``table``."""
@@ -147,7 +188,7 @@ class PriceStore:
 
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
         """Every committed write of an append-only table."""
-        paths = [f"{self.path(table)}/{n}" for n in self._committed_writes(table)]
+        paths = [path for _, path in self._sources(table)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -157,9 +198,10 @@ class PriceStore:
 
     def staging_writes(self, writes: list[str]) -> DataFrame:
         """Staging rows of the given committed writes only."""
+        paths = dict(self._sources("price_staging"))
         if not writes:
             return self.spark.createDataFrame([], STAGING)
-        return self.spark.read.schema(STAGING).parquet(*[f"{self.path('price_staging')}/{w}" for w in writes])
+        return self.spark.read.schema(STAGING).parquet(*[paths[w] for w in writes])
 
     def batch_runs(self) -> DataFrame:
         return self.read_appended("batch_runs", BATCH_RUNS)
@@ -193,11 +235,15 @@ class PriceStore:
         return version
 
     def read_version(self, table: str, schema: T.StructType, version: int | None = None) -> DataFrame:
+        """A committed version; by default the newest. A linked table counts as version 0."""
         versions = self.versions(table)
+        linked = self._links(table)
         if version is None:
-            if not versions:
-                return self.spark.createDataFrame([], schema)
-            version = versions[-1]
+            version = versions[-1] if versions else (0 if linked else None)
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        if version == 0 and linked:
+            return self.spark.read.schema(schema).parquet(linked[-1][1])
         return self.spark.read.schema(schema).parquet(f"{self.path(table)}/version={version:09d}")
 
     def core(self, version: int | None = None) -> DataFrame:
@@ -230,7 +276,7 @@ class PriceStore:
         unmarked = [w for w in writes if w not in marked]
         parts = [marks.agg(F.max("max_batch_id"), F.max("max_row_id"), F.max("max_ingested_at")).first()]
         if unmarked:
-            scanned = self.spark.read.schema(STAGING).parquet(*[f"{self.path('price_staging')}/{w}" for w in unmarked])
+            scanned = self.staging_writes(unmarked)
             parts.append(scanned.agg(F.max("batch_id"), F.max("row_id"), F.max("ingested_at")).first())
         b = self.batch_runs().agg(F.max("batch_id")).first()[0] or 0
         batch = max([b] + [p[0] for p in parts if p[0] is not None])
