@@ -48,10 +48,14 @@ def truncate_decimal(c: str | Column, scale: int = 6) -> Column:
 
 
 def price_from_double(c: str | Column) -> Column:
-    """A vendor double as ``decimal(18,6)``: rounded half away from zero; NaN, infinity or NULL give NULL."""
+    """A vendor double as ``decimal(18,6)``: rounded half away from zero.
+
+    NaN, infinity, NULL or a value too large for the type give NULL, which
+    the staging rules then reject, instead of failing the whole job.
+    """
     c = col(c)
     bad = c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))
-    return F.when(~bad, c.cast(PRICE))
+    return F.when(~bad, c.try_cast(PRICE))
 
 
 def trim_blanks(c: str | Column) -> Column:
