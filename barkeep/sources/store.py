@@ -123,12 +123,11 @@ class PriceStore:
         With ``copy`` the tables are copied into the store instead.
         """
         store = cls(spark, root)
+        linked = {} if copy else store.link_many({name: table_path(tables_dir, name) for name in tables})
         for name in tables:
             df = read_table(spark, tables_dir, name)
-            write = "import"
-            if not copy:
-                write = store.link(name, table_path(tables_dir, name))
-            elif name in ("price_core", "source_priority"):
+            write = linked.get(name, "import")
+            if copy and name in ("price_core", "source_priority"):
                 store.write_version(name, df)
                 continue
             if name == "price_staging":
@@ -141,11 +140,15 @@ class PriceStore:
 
     def link(self, table: str, path: str) -> str:
         """Read existing files at ``path`` as part of ``table`` without copying them; returns the link name."""
-        name = f"linked-{uuid.uuid4().hex[:12]}"
-        row = self.spark.createDataFrame([(table, name, path)], LINKS)
-        self.append("links", row.coalesce(1), name)
+        return self.link_many({table: path})[table]
+
+    def link_many(self, paths: dict[str, str]) -> dict[str, str]:
+        """Link several tables with one write; returns table -> link name."""
+        names = {table: f"linked-{uuid.uuid4().hex[:12]}" for table in paths}
+        rows = self.spark.createDataFrame([(t, names[t], p) for t, p in paths.items()], LINKS)
+        self.append("links", rows.coalesce(1), f"links-{uuid.uuid4().hex[:12]}")
         self._linked = None
-        return name
+        return names
 
     def _links(self, table: str) -> list[tuple[str, str]]:
         if table == "links":
