@@ -99,3 +99,21 @@ def test_best_rows_combine_before_the_shuffle(spark):
     cfg = config(spark, [("a", 1, True)])
     plan = _plan(reconcile.best_staging_rows(stage, cfg))
     assert "partial_max" in plan and "BroadcastHashJoin" in plan
+
+
+def test_number_rows_on_empty_and_single_rows(spark):
+    empty = spark.createDataFrame([], "id long")
+    assert number_rows(empty, [F.col("id")]).count() == 0
+    one = spark.createDataFrame([(5,)], "id long")
+    assert [tuple(r) for r in number_rows(one, [F.col("id")]).collect()] == [(5, 1)]
+
+
+def test_merge_counters_read_only_rank_columns(spark, data_root):
+    from barkeep.sources.tables import TableFolder
+
+    t = TableFolder(spark, f"{data_root}/sf0.001")
+    plan = _plan(reconcile.upsert_metrics(t.price_core, t.price_staging, t.source_priority))
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+    assert len(schemas) >= 2
+    for schema in schemas:
+        assert "open" not in schema and "adj_close" not in schema, schema
