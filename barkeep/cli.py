@@ -6,6 +6,7 @@ Commands
     ingest-range STORE LANDED  stage one feed's bars for tickers and dates as one batch, then merge
     ingest-all STORE LANDED    stage and merge every landing not yet staged, in landed order
     report NAME TABLES         run a report over a table folder; show it or write it as Parquet
+    sql QUERY TABLES           run ad hoc SQL over the nine price and log views of a table folder
 
 Run times default to the current time; ``--now`` fixes one for reruns.
 """
@@ -15,10 +16,11 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from barkeep.plans import ingest, merge, reports
+from barkeep.plans import ingest, merge, reports, views
 from barkeep.session import build_session
 from barkeep.sources import vendor
 from barkeep.sources.store import PriceStore
+from barkeep.sources.tables import TableFolder
 
 
 def _now(text: str | None) -> dt.datetime:
@@ -55,6 +57,12 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--start", required=True, type=dt.date.fromisoformat)
             s.add_argument("--end", required=True, type=dt.date.fromisoformat, help="exclusive")
 
+    s = sub.add_parser("sql", help="run ad hoc SQL over the price and log views")
+    s.add_argument("query")
+    s.add_argument("tables")
+    s.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    s.add_argument("--show", type=int, default=20)
+
     s = sub.add_parser("report", help="run a report over a table folder")
     s.add_argument("name")
     s.add_argument("tables")
@@ -85,10 +93,14 @@ def main(argv: list[str] | None = None) -> int:
         else:
             done = ingest.ingest_all_landings(store, landed, _now(args.now))
             print(f"processed {len(done)} landings")
-    elif args.command == "report":
-        if args.name.startswith("_") or not hasattr(reports, args.name):
+    elif args.command in ("report", "sql"):
+        if args.command == "sql":
+            t = TableFolder(spark, args.tables)
+            df = views.query_views(spark, t.price_core, t.batch_runs, t.merge_runs, args.query)
+        elif args.name.startswith("_") or not hasattr(reports, args.name):
             raise SystemExit(f"unknown report {args.name}")
-        df = getattr(reports, args.name)(spark, args.tables)
+        else:
+            df = getattr(reports, args.name)(spark, args.tables)
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:

@@ -43,3 +43,9 @@ def view_inventory(spark: SparkSession, names: list[str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("view_name", F.col("row_count").cast("long"))
+
+
+def query_views(spark: SparkSession, core: DataFrame, batch_runs: DataFrame, merge_runs: DataFrame, sql: str) -> DataFrame:
+    """Register the nine views, then run ad hoc ``sql`` against them (lazily, like any DataFrame)."""
+    register_price_views(core, batch_runs, merge_runs)
+    return spark.sql(sql)

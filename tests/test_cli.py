@@ -16,3 +16,10 @@ def test_import_merge_and_report(spark, scratch, data_root):
     out = f"{scratch}/top"
     assert main(["report", "staging_top_daily_returns", tables, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_sql_over_views(spark, scratch, data_root):
+    out = f"{scratch}/sql"
+    query = "SELECT symbol, count(*) AS n FROM daily_returns WHERE daily_return > 0 GROUP BY symbol"
+    assert main(["sql", query, f"{data_root}/sf0.001", "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
