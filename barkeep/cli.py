@@ -7,6 +7,7 @@ Commands
     ingest-all STORE LANDED    stage and merge every landing not yet staged, in landed order
     report NAME TABLES         run a report over a table folder; show it or write it as Parquet
     sql QUERY TABLES           run ad hoc SQL over the nine price and log views of a table folder
+    compact STORE              rewrite the store's many small log writes as one write per table
 
 Run times default to the current time; ``--now`` fixes one for reruns.
 """
@@ -16,7 +17,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from barkeep.plans import ingest, merge, reports, views
+from barkeep.plans import ingest, maintenance, merge, reports, views
 from barkeep.session import build_session
 from barkeep.sources import vendor
 from barkeep.sources.store import PriceStore
@@ -57,6 +58,9 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--start", required=True, type=dt.date.fromisoformat)
             s.add_argument("--end", required=True, type=dt.date.fromisoformat, help="exclusive")
 
+    s = sub.add_parser("compact", help="compact the store's log tables")
+    s.add_argument("store")
+
     s = sub.add_parser("sql", help="run ad hoc SQL over the price and log views")
     s.add_argument("query")
     s.add_argument("tables")
@@ -93,6 +97,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             done = ingest.ingest_all_landings(store, landed, _now(args.now))
             print(f"processed {len(done)} landings")
+    elif args.command == "compact":
+        print(f"compacted: {maintenance.compact_logs(PriceStore(spark, args.store))}")
     elif args.command in ("report", "sql"):
         if args.command == "sql":
             t = TableFolder(spark, args.tables)

@@ -49,6 +49,13 @@ LINKS = T.StructType([
 ])
 """Existing table files a store reads in place, as if they were its own first write or version."""
 
+SUPERSEDED = T.StructType([
+    T.StructField("table", T.StringType()),
+    T.StructField("write", T.StringType()),
+    T.StructField("by", T.StringType()),
+])
+"""Writes whose rows were compacted into write ``by``; they count as gone once ``by`` is committed."""
+
 MARKS = T.StructType([
     T.StructField("write", T.StringType()),
     T.StructField("max_batch_id", T.LongType()),
@@ -162,16 +169,55 @@ class PriceStore:
 
     # -- append-only tables --------------------------------------------------
     def _sources(self, table: str) -> list[tuple[str, str]]:
-        """(name, path) of every readable part of an append-only table: links, then committed writes."""
-        own = [(n, f"{self.path(table)}/{n}") for n in sorted(self.fs.committed_children(self.path(table)))]
+        """(name, path) of every readable part of an append-only table: links, then committed writes.
+
+        Writes compacted into a committed write are left out, so their rows are read once.
+        """
+        committed = sorted(self.fs.committed_children(self.path(table)))
+        if table not in ("links", "superseded"):
+            done = set(committed)
+            gone = {
+                r["write"] for r in self._superseded(table) if r["by"] in done
+            }
+            committed = [n for n in committed if n not in gone]
+        own = [(n, f"{self.path(table)}/{n}") for n in committed]
         return self._links(table) + own
 
+    def _superseded(self, table: str) -> list:
+        if not self.fs.exists(self.path("superseded")):
+            return []
+        return self.read_appended("superseded", SUPERSEDED).where(F.col("table") == table).collect()
+
+    def compact(self, table: str, schema: T.StructType, min_writes: int = 2) -> str | None:
+        """Rewrite the rows of all own committed writes of ``table`` as one write; returns its name.
+
+        Nothing is deleted: the old writes are recorded as superseded first,
+        and readers switch to the compacted write when it commits. Linked
+        tables are left as they are. Compacting staging makes the next merge
+        rank all staging once, since its kept summary names the old writes.
+        """
+        if table in ("links", "superseded"):
+            raise ValueError(f"{table} records the store's own layout and is not compacted")
+        own = [n for n in self._committed_writes(table) if not n.startswith("linked-")]
+        if len(own) < min_writes:
+            return None
+        name = f"compact-{uuid.uuid4().hex[:12]}"
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.path(table)}/{n}" for n in own])
+        if table == "price_staging":
+            top = rows.agg(F.max("batch_id"), F.max("row_id"), F.max("ingested_at")).first()
+            if top[0] is not None:
+                self.record_marks(name, top[0], top[1], top[2])
+        marks = self.spark.createDataFrame([(table, n, name) for n in own], SUPERSEDED)
+        self.append("superseded", marks.coalesce(1), f"{name}-superseded")
+        return self.append(table, rows, name)
+
     def _committed_writes(self, table: str) -> list[str]:
         return [name for name, _ in self._sources(table)]
 
     def is_written(self, table: str, write: str) -> bool:
-        """True when a write named ``write`` (or a retry of it) was committed to ``table``."""
-        return any(n == write or n.startswith(f"{write}-retry-") for n in self._committed_writes(table))
+        """True when a write named ``write`` (or a retry of it) was committed to ``table``, compacted or not."""
+        names = self.fs.committed_children(self.path(table))
+        return any(n == write or n.startswith(f"{write}-retry-") for n in names)
 
     def append(self, table: str, df: DataFrame, write: str | None = None) -> str:
         """Write ``df`` as a new sub-folder of ``table``; a committed write is never repeated.
@@ -213,8 +259,8 @@ class PriceStore:
         return self.read_appended("merge_runs", MERGE_RUNS)
 
     def ledger(self) -> DataFrame:
-        """Ledger rows whose staging or quarantine write was committed."""
-        done = self._committed_writes("price_staging") + self._committed_writes("quarantine")
+        """Ledger rows whose staging or quarantine write was committed (compacted writes included)."""
+        done = self.fs.committed_children(self.path("price_staging")) + self.fs.committed_children(self.path("quarantine"))
         led = self.read_appended("landing_batches", LEDGER)
         return led.where(F.col("write").isin(done)) if done else led.limit(0)
 

@@ -13,6 +13,8 @@ def test_import_merge_and_report(spark, scratch, data_root):
     assert store.merge_runs().where("status = 'SUCCESS'").count() >= 1
     assert main(["ingest-range", store_dir, f"{tables}/vendor_bars.parquet", "--source", "atlas_feed",
                  "--tickers", "NONE_SUCH", "--start", "2026-01-01", "--end", "2026-07-01"]) == 0
+    assert main(["compact", store_dir]) == 0
+    assert store.merge_runs().where("status = 'SUCCESS'").count() >= 1
     out = f"{scratch}/top"
     assert main(["report", "staging_top_daily_returns", tables, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
