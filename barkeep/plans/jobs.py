@@ -1,9 +1,9 @@
 """Ready-to-run jobs over a folder of tables.
 
-Each function imports the folder's tables into a fresh store inside the
-session's shared checkpoint folder (``spark.checkpoint.dir``), runs one job
-against it exactly as a deployment would, and returns what the job wrote, read
-back from the store. The folder itself is never modified.
+Each function links the folder's tables into a fresh store inside the
+session's shared checkpoint folder (``spark.checkpoint.dir``) -- read in
+place, never copied or written -- runs one job against it exactly as a
+deployment would, and returns what the job wrote, read back from the store.
 """
 
 from __future__ import annotations
