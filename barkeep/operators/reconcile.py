@@ -16,9 +16,10 @@ Merge rules
     differ from a rebuild (see :func:`equal_timestamp_blocks`).
 
 Plan shape
-    The best row per key is ``max(struct(rank, bar))``: Spark aggregates it
-    partially on the map side, so a key that was polled thousands of times
-    (the hot benchmark symbol) leaves each task as one row before the shuffle.
+    The best row per key is ``row_number() == 1`` (or, where counts are
+    needed too, ``max(struct(rank, bar))``): either way Spark reduces each key
+    to one row per task before the shuffle, so a key that was polled thousands
+    of times (the hot benchmark symbol) costs one row per task.
     The configuration is broadcast after a size check. The merge is one full
     outer join on the key between the per-key winners and core; the winners
     are already hash-partitioned on the key, so only core is shuffled.
@@ -28,7 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.functions.columns import all_same, broadcast_if_small, wall_clock
@@ -109,12 +110,18 @@ def active_source_rows(staging: DataFrame, config: DataFrame) -> DataFrame:
 
 
 def best_rows(candidates: DataFrame) -> DataFrame:
-    """One winning row per key among ranked candidates (which carry ``source_priority``)."""
-    return (
-        candidates.groupBy(*KEY)
-        .agg(F.max(_ranked_bar(candidates.columns)).alias("best"))
-        .select(*KEY, "best.bar.*")
+    """One winning row per key among ranked candidates (which carry ``source_priority``).
+
+    ``row_number() == 1`` over the ranking order: Spark plans a partial
+    window-group limit before the shuffle, so each task sends at most one row
+    per key, however many versions a hot key has. ``row_id`` is unique, so the
+    order is total and the winner is the same as :func:`key_summary`'s.
+    """
+    rank = Window.partitionBy(*KEY).orderBy(
+        F.col("source_priority").asc(), F.col("ingested_at").desc(), F.col("batch_id").desc(), F.col("row_id").desc()
     )
+    bar = [c for c in BEST_COLUMNS[2:] if c in candidates.columns]
+    return candidates.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") == 1).select(*KEY, *bar)
 
 
 def best_staging_rows(staging: DataFrame, config: DataFrame) -> DataFrame:

@@ -98,7 +98,12 @@ def test_best_rows_combine_before_the_shuffle(spark):
                                   "volume long, source string, ingested_at timestamp_ntz")
     cfg = config(spark, [("a", 1, True)])
     plan = _plan(reconcile.best_staging_rows(stage, cfg))
-    assert "partial_max" in plan and "BroadcastHashJoin" in plan
+    assert "BroadcastHashJoin" in plan
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(symbol" in line)
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])  # below the shuffle
+    summary = _plan(reconcile.key_summary(reconcile.rank_by_config(stage, cfg)))
+    assert "partial_max" in summary
 
 
 def test_number_rows_on_empty_and_single_rows(spark):
