@@ -110,6 +110,7 @@ class PriceStore:
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
         self._linked: dict[str, list[tuple[str, str]]] | None = None
+        self._gone: dict[str, list[tuple[str, str]]] | None = None
 
     # -- paths ---------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -183,10 +184,14 @@ class PriceStore:
         own = [(n, f"{self.path(table)}/{n}") for n in committed]
         return self._links(table) + own
 
-    def _superseded(self, table: str) -> list:
-        if not self.fs.exists(self.path("superseded")):
-            return []
-        return self.read_appended("superseded", SUPERSEDED).where(F.col("table") == table).collect()
+    def _superseded(self, table: str) -> list[dict]:
+        """Superseded writes of ``table`` as {write, by}; read once per store object."""
+        if self._gone is None:
+            self._gone = {}
+            if self.fs.exists(self.path("superseded")):
+                for r in self.read_appended("superseded", SUPERSEDED).collect():
+                    self._gone.setdefault(r["table"], []).append((r["write"], r["by"]))
+        return [{"write": w, "by": b} for w, b in self._gone.get(table, [])]
 
     def compact(self, table: str, schema: T.StructType, min_writes: int = 2) -> str | None:
         """Rewrite the rows of all own committed writes of ``table`` as one write; returns its name.
@@ -209,6 +214,7 @@ class PriceStore:
                 self.record_marks(name, top[0], top[1], top[2])
         marks = self.spark.createDataFrame([(table, n, name) for n in own], SUPERSEDED)
         self.append("superseded", marks.coalesce(1), f"{name}-superseded")
+        self._gone = None
         return self.append(table, rows, name)
 
     def _committed_writes(self, table: str) -> list[str]:
