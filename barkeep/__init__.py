@@ -16,9 +16,11 @@ functions, so the same code runs on a laptop or a cluster:
 * :mod:`barkeep.functions` -- column expressions and distributed ordering
   helpers shared by the operators.
 * :mod:`barkeep.plans` -- jobs that read a table folder, run operators and
-  write results (merge, ingestion, metric store, configuration).
+  write results (merge, ingestion, metric store, configuration, views,
+  log compaction).
 * :mod:`barkeep.streaming` -- Structured Streaming versions of staging,
   merging and run-state maintenance.
+* :mod:`barkeep.cli` -- the command line, ``python -m barkeep``.
 """
 
 __version__ = "0.1.0"
