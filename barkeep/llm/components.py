@@ -11,10 +11,9 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each round first links a node's larger neighbours, then its smaller ones, to
     the least of them. Trees flatten to stars in about as many rounds as the
-    logarithm of their depth; each round is checkpointed. Edges of a node to
-    itself and repeated edges do no harm.
+    logarithm of their depth; each round is checkpointed. Repeated edges do no
+    harm; nodes that have an edge only to themselves are left out.
     """
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct().checkpoint()
     while True:
         both = links.union(links.select("to", "node"))
@@ -24,5 +23,5 @@ def components(edges: DataFrame) -> DataFrame:
         smaller = larger.join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to")).where("node <> to")
         flat = smaller.union(least).distinct().checkpoint()
         if flat.exceptAll(links).isEmpty() and links.exceptAll(flat).isEmpty():
-            return nodes.join(flat, "node", "left").select("node", F.coalesce("to", "node").alias("component"))
+            return flat.select("node", F.col("to").alias("component")).union(flat.select("to", "to").distinct())
         links = flat

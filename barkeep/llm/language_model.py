@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.llm.mixing import word_count
-from barkeep.llm.words import Words, blocks, grouped
+from barkeep.llm.words import Words, all_words, grouped
 
 DEPTH = 5
 END = 0x20  # ends a word; alone, it ends the text
@@ -56,25 +56,17 @@ def _spelling(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 END_CONTEXT = np.int64(END << 8 * DEPTH | END)
 
 
-def _totals(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, _, number = grouped(np.concatenate(codes))
-    return distinct, np.bincount(number, np.concatenate(counts), len(distinct)).astype(np.int64)
-
-
 def _listed(texts, train: np.ndarray, with_words: bool) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words (if asked for) and contexts in the texts, with their counts in the training texts."""
-    codes, counts = [np.array([END_CONTEXT])], [np.array([train.sum()])]
-    if with_words:
-        codes, counts = [*codes, np.array([END_CODE])], [*counts, np.array([train.sum()])]
-    for first, _, words in blocks(texts):
-        distinct, where, number = grouped(words.hash | WORD)
-        seen = np.bincount(number, train[first + words.text], len(distinct))
-        context, word = _spelling(words, where)
-        found, n = _totals([context], [seen[word]]) if len(context) else (context, seen)
-        codes, counts = [*codes, found], [*counts, n]
-        if with_words:
-            codes, counts = [*codes, distinct.view(np.int64)], [*counts, seen]
-    return _totals(codes, counts)
+    words, ends = all_words(texts), np.array([train.sum()])
+    distinct, where, number = grouped(words.hash | WORD)
+    seen = np.bincount(number, train[words.text], len(distinct)).astype(np.int64)
+    contexts, word = _spelling(words, where)
+    contexts, _, number = grouped(np.append(contexts, END_CONTEXT))
+    n = np.bincount(number, np.append(seen[word], ends), len(contexts)).astype(np.int64)
+    if not with_words:
+        return contexts, n
+    return np.concatenate([contexts, [END_CODE], distinct.view(np.int64)]), np.concatenate([n, ends, seen])
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -156,19 +148,16 @@ def score(documents: DataFrame) -> DataFrame:
         mixed = lambda count, spelt: np.log10((1 - SPELT) * count / max(trained, 1) + SPELT * 10.0**spelt)
         n = table.num_rows
         ends, end_score = at(np.array([END_CODE]))[0], at(np.array([END_CONTEXT]))[0]
-        tokens, known = np.ones(n, np.int64), np.full(n, int(ends > 0), np.int64)
-        base, model, size = np.full(n, math.log10(ends + 0.1)), np.full(n, mixed(ends, end_score)), np.ones(n, np.int64)
-        for first, rows, words in blocks(table["text"]):
-            distinct, where, number = grouped(words.hash | WORD)
-            context, word = _spelling(words, where)
-            count, spelt = at(distinct.view(np.int64)), np.bincount(word, at(context), len(distinct))
-            total = lambda x: np.bincount(words.text, x, rows)
-            here = slice(first, first + rows)
-            tokens[here] += np.bincount(words.text, minlength=rows)
-            known[here] += total(count[number] > 0).astype(np.int64)
-            base[here] += total(np.log10(count + 0.1)[number])
-            model[here] += total(mixed(count, spelt)[number])
-            size[here] += total(words.end - words.start + 1).astype(np.int64)
+        words = all_words(table["text"])
+        distinct, where, number = grouped(words.hash | WORD)
+        context, word = _spelling(words, where)
+        count, spelt = at(distinct.view(np.int64)), np.bincount(word, at(context), len(distinct))
+        total = lambda x: np.bincount(words.text, x, n)
+        tokens = np.bincount(words.text, minlength=n) + 1
+        known = total((count > 0)[number]).astype(np.int64) + int(ends > 0)
+        base = total(np.log10(count + 0.1)[number]) + math.log10(ends + 0.1)
+        model = total(mixed(count, spelt)[number]) + mixed(ends, end_score)
+        size = total(words.end - words.start + 1).astype(np.int64) + 1
         first_seen = np.zeros(n, np.int64)
         first_seen[0] = new.sum()
         return pa.table({

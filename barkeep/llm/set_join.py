@@ -149,8 +149,8 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
         held.withColumn("rank", F.row_number().over(own.orderBy("holders", "hash")))
         .withColumn("all", F.count("*").over(own)).where(F.col("rank") <= F.col("all") - shared + 1).select("digest", "hash")
     )
-    least = kept.groupBy("hash").agg(F.min("digest").alias("least"), F.count("*").alias("n")).where("n > 1")
-    edges = kept.join(least, "hash").select(F.col("digest").alias("a"), F.col("least").alias("b")).distinct()
+    least = F.min("digest").over(Window.partitionBy("hash"))
+    edges = kept.select(F.col("digest").alias("a"), least.alias("b")).where("a <> b")
     return components(edges).select(F.col("node").alias("digest"), F.col("component").alias("group"))
 
 
@@ -201,7 +201,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text").join(tasks, "doc_id").select("text", "digest", "task")
     links = (
         texts.mapInArrow(read_sets, "task long, digest long, shingles array<long>")
-        .groupBy("task").applyInArrow(lambda table: link(table), "a long, b long").where("a <> b").distinct().checkpoint()
+        .groupBy("task").applyInArrow(lambda table: link(table), "a long, b long").where("a <> b")
     )
     linked = known.join(components(links), known["digest"] == F.col("node"), "left").select(
         "digest", "doc_id", F.coalesce("component", "digest").alias("component")

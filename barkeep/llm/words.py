@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -73,6 +73,17 @@ def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, Words]
         first = last
 
 
+def all_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    """The words of all texts in one."""
+    found, at = [], 0
+    for first, _, words in blocks(texts):
+        found.append(Words(words.bytes, words.offsets[:-1] + at, words.start + at, words.end + at, words.text + first, words.hash))
+        at += len(words.bytes)
+    empty = Words(np.zeros(0, np.uint8), *[np.zeros(0, np.int64)] * 4, np.zeros(0, np.uint64))
+    joined = Words(*[np.concatenate(x) for x in zip(*found, strict=True)]) if found else empty
+    return joined._replace(offsets=np.append(joined.offsets, at))
+
+
 def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
     inside = ~IS_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
