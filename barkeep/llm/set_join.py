@@ -114,7 +114,7 @@ def _search(own: np.ndarray, entries: np.ndarray, edges: np.ndarray, sizes: np.n
         return able
     probes = (long[:, None] * n + able).ravel()
     place = np.minimum(np.searchsorted(entries, probes), len(entries) - 1)
-    overlap = count[able] + (entries[place] == probes).reshape(len(long), -1).sum(axis=0)
+    overlap = count[able] + (entries[place] == probes).reshape(len(long), len(able)).sum(axis=0)
     return able[100 * overlap >= ALIKE * (len(own) + sizes[able] - overlap)]
 
 
