@@ -20,7 +20,7 @@ from barkeep.llm.permutation import permuted
 
 WEIGHTS = (5, 2, 1)
 BUCKETS = 1024
-DRAWS_PER_TASK = 1 << 16
+DRAWS_PER_CHUNK = 1 << 14
 
 
 def word_count(text: Column) -> Column:
@@ -92,9 +92,11 @@ def draws(targets: DataFrame, block: int, blocks_per_shard: int, seed: int) -> D
         .withColumn("all", F.sum("n").over(everything))
         .where(F.col("n") > 0)
     )
-    chunks = counts.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(DRAWS_PER_TASK).cast("long"))))
-    drawn = chunks.repartition("source_no", "chunk").withColumn(
-        "draw", F.explode(F.sequence("chunk", F.least(F.col("chunk") + DRAWS_PER_TASK, F.col("n")) - 1))
+    chunks = counts.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(DRAWS_PER_CHUNK).cast("long"))))
+    # A fixed number of tasks: the chunks are few rows, but each becomes many.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = chunks.repartition(tasks, "source_no", "chunk").withColumn(
+        "draw", F.explode(F.sequence("chunk", F.least(F.col("chunk") + DRAWS_PER_CHUNK, F.col("n")) - 1))
     )
     turn = F.floor(F.col("draw") / F.col("blocks"))
     place = permuted(F.col("first") + F.col("draw"), F.col("all"), seed)
@@ -131,7 +133,8 @@ def mix(
     )
     first, last = F.greatest("start", F.col("block") * block), F.least("end", (F.col("block") + 1) * block)
     pieces = cut.select(*key, "doc_id", "block", (first - F.col("start")).alias("first_word"), (last - first).alias("words"))
-    parts = pieces.join(draws(targets, block, blocks_per_shard, seed), ["source_no", "block"])
+    # The draws grow with the documents, though what they are made from looks small enough to broadcast.
+    parts = pieces.join(draws(targets, block, blocks_per_shard, seed).hint("merge"), ["source_no", "block"])
     taken = parts.groupBy(*key).agg(F.sum("words").alias("taken"))
     result = placed.join(taken, key, "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
