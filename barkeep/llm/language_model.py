@@ -33,6 +33,7 @@ END = 0x20  # ends a word; alone, it ends the text
 WORD = np.uint64(1 << 63)  # marks the codes of words; contexts have smaller ones
 END_CODE = np.int64(-(1 << 63))
 PART_ROWS = 4096
+BATCH_ROWS = 2048
 SPELT = 0.1  # how many tokens are expected to be new words
 
 
@@ -109,8 +110,10 @@ def context_model(documents: DataFrame) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, counts = _listed(batch["text"], np.asarray(batch["train"]).astype(np.int64), False)
-            yield pa.record_batch({"code": codes, "n": counts})
+            for first in range(0, batch.num_rows, BATCH_ROWS):
+                some = batch.slice(first, BATCH_ROWS)
+                codes, counts = _listed(some["text"], np.asarray(some["train"]).astype(np.int64), False)
+                yield pa.record_batch({"code": codes, "n": counts})
 
     def tree(table: pa.Table) -> pa.Table:
         codes, n = np.asarray(table["code"]), np.asarray(table["n"])
