@@ -79,7 +79,8 @@ def source_disagreements(staging: DataFrame, config: DataFrame, tolerance: float
     then highest ``batch_id`` and ``row_id``) is compared with the merge's
     winner for that key; a row is listed when its close differs from the
     winner's by more than ``tolerance`` times the winner's close, decided on
-    decimals. Each source is compared with the winner only, never with every
+    decimals. Beside a winner that closed at zero or below, every other close
+    counts as a disagreement, and the relative difference is NULL. Each source is compared with the winner only, never with every
     other source, so a key yields at most one row per source.
     """
     candidates = reconcile.active_source_rows(staging.select(*reconcile.RANK_COLUMNS, "close"), config)
@@ -92,9 +93,9 @@ def source_disagreements(staging: DataFrame, config: DataFrame, tolerance: float
     gap = F.abs(F.col("close") - F.col("winner_close"))
     return (
         latest.join(winners, KEY)
-        .where((F.col("source") != F.col("winner_source")) & (gap > F.col("winner_close") * exact_decimal(tolerance)))
+        .where((F.col("source") != F.col("winner_source")) & (gap > F.greatest("winner_close", F.lit(0)) * exact_decimal(tolerance)))
         .select(
             *KEY, "source", "close", "winner_source", "winner_close",
-            (gap.cast("double") / F.col("winner_close").cast("double")).alias("relative_difference"),
+            F.when(F.col("winner_close") > 0, gap.cast("double") / F.col("winner_close").cast("double")).alias("relative_difference"),
         )
     )

@@ -66,6 +66,18 @@ def staging_constraint_violations(staging: DataFrame) -> DataFrame:
     return staging.select("row_id", F.explode(broken_rules(*rules)).alias("rule"))
 
 
+def breaks_staging(normalized: Column) -> Column:
+    """Whether a landed row, converted to the staging columns in struct ``normalized``, could not be staged.
+
+    Besides the rules for landed rows this covers values that the conversion
+    turns into NULL, such as an infinite price or one too large for its type.
+    """
+    given = ("symbol", "trade_date", "open", "high", "low", "close", "volume", "source")
+    missing = F.array_contains(F.array(*[normalized[c].isNull() for c in given if c in STAGING_REQUIRED]), True)
+    too_long = (F.length(normalized["symbol"]) > SYMBOL_MAX) | (F.length(normalized["source"]) > SOURCE_MAX)
+    return missing | F.coalesce(too_long, F.lit(False)) | (F.size(landed_rules()) > 0)
+
+
 def _repeated(df: DataFrame, table: str, key_name: str, parts: list[str], text: Column) -> DataFrame:
     """Key values of ``parts`` on more than one row; ``text`` renders a key value as a string."""
     present = F.lit(True)

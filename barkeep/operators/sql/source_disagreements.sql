@@ -14,6 +14,6 @@ WITH c AS (
   WHERE rn = 1
 )
 SELECT l.symbol, l.trade_date, l.source, l.close, b.winner_source, b.winner_close,
-       CAST(abs(l.close - b.winner_close) AS DOUBLE) / CAST(b.winner_close AS DOUBLE) AS relative_difference
+       CASE WHEN b.winner_close > 0 THEN CAST(abs(l.close - b.winner_close) AS DOUBLE) / CAST(b.winner_close AS DOUBLE) END AS relative_difference
 FROM latest l JOIN best b ON l.symbol = b.symbol AND l.trade_date = b.trade_date
-WHERE l.source <> b.winner_source AND abs(l.close - b.winner_close) > b.winner_close * 0.01
+WHERE l.source <> b.winner_source AND abs(l.close - b.winner_close) > greatest(b.winner_close, 0) * 0.01

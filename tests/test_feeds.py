@@ -48,3 +48,10 @@ def test_win_share_counts_every_source(spark):
     got = {r["source"]: (r["configured"], r["staged_rows"], r["staged_keys"], r["core_bars"])
            for r in feeds.source_win_share(staging(spark, ROWS), core, cfg).collect()}
     assert got == {"a": (True, 5, 5, 0), "b": (True, 2, 2, 0), "off": (False, 1, 1, 0), "ghost": (True, 0, 0, 0)}
+
+
+def test_disagreement_with_a_winner_that_closed_at_zero(spark):
+    rows = [(1, 1, "X", DAY, 0, 0, 0, 0, 0, 1, "a", _at(0)), (2, 2, "X", DAY, 5, 5, 5, 5, 5, 1, "b", _at(0)), (3, 3, "X", DAY, 0, 0, 0, 0, 0, 1, "c", _at(0))]
+    cfg = config(spark, [("a", 1, True), ("b", 2, True), ("c", 3, True)])
+    got = [(r["source"], r["relative_difference"]) for r in feeds.source_disagreements(staging(spark, rows), cfg).collect()]
+    assert got == [("b", None)]
