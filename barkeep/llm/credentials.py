@@ -34,6 +34,7 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 P_BINS = 20
+LEAST_P = 0.01  # below it a string is ordinary, however many random ones there are
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -59,8 +60,12 @@ def _spans(found: Column, kind: str, rank: int) -> Column:
 
 def formed(text: Column) -> Column:
     """The spans that the patterns find, by start, then in the order of the patterns."""
+
+    def long_enough(least: int):
+        return lambda m: F.length(m["part"]) >= least
+
     kinds = [
-        _spans(F.filter(matches(text, pattern, group), lambda m, least=least: F.length(m["part"]) >= least), kind, rank)
+        _spans(F.filter(matches(text, pattern, group), long_enough(least)), kind, rank)
         for rank, (kind, pattern, group, least) in enumerate(FORMS)
     ]
     return F.sort_array(F.concat(*kinds))
@@ -162,7 +167,7 @@ def least_p(documents: DataFrame, rate: float = 0.05) -> dict[tuple[str, int], f
         for at in range(P_BINS):
             above = sum(by_bin[at:])
             if above and above - random * (1 - at / P_BINS) <= rate * above:
-                cuts[group] = at / P_BINS
+                cuts[group] = max(at / P_BINS, LEAST_P)
                 break
     return cuts
 
