@@ -141,16 +141,15 @@ def _described(documents: DataFrame, with_prefix: bool) -> DataFrame:
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """``digest`` and ``group`` of the sets that may be alike to another; sets have ``digest``, ``n_shingles`` and ``prefix``."""
     held = sets.select("digest", "n_shingles", F.explode("prefix").alias("hash"))
-    held = held.withColumn("holders", F.count("*").over(Window.partitionBy("hash"))).where("holders > 1")
+    held = held.join(held.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1"), "hash")
     own = Window.partitionBy("digest")
     # A partner has at least ALIKE percent of the size, and both share a tenth of the smaller size and one.
     shared = F.floor(F.col("n_shingles") * ALIKE / 1000) + 1
     kept = (
         held.withColumn("rank", F.row_number().over(own.orderBy("holders", "hash")))
         .withColumn("all", F.count("*").over(own)).where(F.col("rank") <= F.col("all") - shared + 1).select("digest", "hash")
-    )
-    least = F.min("digest").over(Window.partitionBy("hash"))
-    edges = kept.select(F.col("digest").alias("a"), least.alias("b")).where("a <> b")
+    ).checkpoint()
+    edges = kept.join(kept.groupBy("hash").agg(F.min("digest").alias("b")), "hash").select(F.col("digest").alias("a"), "b").where("a <> b")
     return components(edges).select(F.col("node").alias("digest"), F.col("component").alias("group"))
 
 
@@ -179,7 +178,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     sets = (
         _described(documents, True).where("n_shingles > 0").groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"))
-    )
+    ).checkpoint()
     groups = candidate_groups(sets)
     described = _described(documents, False).checkpoint()
     known = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
