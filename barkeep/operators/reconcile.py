@@ -32,7 +32,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barkeep.functions.columns import all_same, broadcast_if_small, wall_clock
+from barkeep.functions.columns import all_same, broadcast_if_small, same, wall_clock
 from barkeep.schemas import BAR_VALUES, KEY
 
 PRICE_VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -331,3 +331,25 @@ def core_rebuild_drift(core: DataFrame, staging: DataFrame, config: DataFrame) -
         F.col("c.source").alias("core_source"),
         F.col("r.source").alias("rebuild_source"),
     ).where(F.col("status").isNotNull())
+
+
+def preferred_bar_history(staging: DataFrame, config: DataFrame) -> DataFrame:
+    """Every version of each preferred bar with the time for which it was the best one staged.
+
+    At each stamp the best row is a running maximum over what had arrived by
+    then; rows with equal stamps take effect together. A version begins where
+    the best row's values or source differ from those before it. The present
+    configuration ranks the sources at all times. Rows without a stamp take no part.
+    """
+    values = ["open", "high", "low", "close", "adj_close", "volume", "source"]
+    staged = active_source_rows(staging.where(F.col("ingested_at").isNotNull()), config)
+    by_stamp = Window.partitionBy(*KEY).orderBy("ingested_at")
+    best = F.max(_ranked_bar(staged.columns)).over(by_stamp)
+    bars = staged.select(*KEY, "ingested_at", best.alias("best")).select(
+        *KEY, "ingested_at", F.struct(*[F.col(f"best.bar.{v}").alias(v) for v in values]).alias("bar")
+    )
+    versions = bars.withColumn("previous", F.lag("bar").over(by_stamp)).where(~same(F.col("bar"), F.col("previous")))
+    return versions.select(
+        *KEY, F.row_number().over(by_stamp).alias("version"), F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(by_stamp).alias("valid_to"), "bar.*",
+    )

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.operators import audit, feeds, metrics, quality, reconcile, screens, summaries
+from barkeep.operators import audit, coverage, feeds, indicators, metrics, quality, reconcile, screens, summaries
 from barkeep.sources import vendor
 from barkeep.sources.tables import TableFolder
 
@@ -158,8 +158,29 @@ def approx_return_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return summaries.approx_return_quartiles(_t(spark, root).price_core)
 
 
+def technical_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.technical_indicators(_t(spark, root).price_core)
+
+
+def risk_return_report(
+    spark: SparkSession, root: str, symbols: str | None = None, start: dt.date | None = None, end: dt.date | None = None,
+    risk_free: float = 0.0,
+) -> DataFrame:
+    return indicators.risk_return_report(_t(spark, root).price_core, symbols, start, end, risk_free)
+
+
+def missing_bar_ranges(spark: SparkSession, root: str, share: float = 0.5) -> DataFrame:
+    t = _t(spark, root)
+    return coverage.missing_bar_ranges(t.price_core, t.price_staging, share)
+
+
 # -- reconciliation ----------------------------------------------------------
 
+def preferred_bar_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reconcile.preferred_bar_history(t.price_staging, t.source_priority)
+
+
 def active_source_rows(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return reconcile.active_source_rows(t.price_staging, t.source_priority)
