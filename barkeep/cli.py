@@ -5,23 +5,35 @@ Commands
     merge STORE                merge staging into core (optionally scoped)
     ingest-range STORE LANDED  stage one feed's bars for tickers and dates as one batch, then merge
     ingest-all STORE LANDED    stage and merge every landing not yet staged, in landed order
-    report NAME TABLES         run a report over a table folder; show it or write it as Parquet
-    sql QUERY TABLES           run ad hoc SQL over the nine price and log views of a table folder
+    daily STORE LANDED         ingest-all, then update the stored metrics and show each symbol's newest bar
+    load-config STORE FILE     validate a source configuration (CSV or Parquet) and make it current
+    refresh-metrics STORE      bring the stored metrics up to date, or recompute them from --from-date on
+    report NAME TABLES         run a report over a store or a table folder; show it or write it as Parquet
+    sql QUERY TABLES           run ad hoc SQL over the nine price and log views of a store or a table folder
     compact STORE              rewrite the store's many small log writes as one write per table
 
-Run times default to the current time; ``--now`` fixes one for reruns.
+Reports take the parameters of their function, such as ``--symbol``, ``--k`` or
+``--threshold``. Run times default to the current time; ``--now`` fixes one for reruns.
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 
-from barkeep.plans import ingest, maintenance, merge, reports, views
+from pyspark.sql import DataFrame, SparkSession
+
+from barkeep.plans import config, daily, ingest, maintenance, merge, metric_store, reports, views
+from barkeep.schemas import SOURCE_PRIORITY
 from barkeep.session import build_session
 from barkeep.sources import vendor
-from barkeep.sources.store import PriceStore
-from barkeep.sources.tables import TableFolder
+from barkeep.sources.store import PriceStore, open_tables
+
+REPORT_PARAMETERS = {
+    "symbol": str, "symbols": str, "k": int, "threshold": float, "share": float, "risk_free": float,
+    "start": dt.date.fromisoformat, "end": dt.date.fromisoformat,
+}
 
 
 def _now(text: str | None) -> dt.datetime:
@@ -46,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--source")
     s.add_argument("--preferred", help="ignore the configuration: this source first, all others second")
 
-    for name in ("ingest-range", "ingest-all"):
+    for name in ("ingest-range", "ingest-all", "daily"):
         s = sub.add_parser(name, help=f"{name.replace('-', ' ')} from landed vendor files")
         s.add_argument("store")
         s.add_argument("landed", help="landed vendor files (folder or glob)")
@@ -61,20 +73,42 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("compact", help="compact the store's log tables")
     s.add_argument("store")
 
+    s = sub.add_parser("load-config", help="validate a source configuration and make it current")
+    s.add_argument("store")
+    s.add_argument("file", help="CSV with a header, or Parquet: source, priority, is_active, description")
+
+    s = sub.add_parser("refresh-metrics", help="bring the stored per-bar metrics up to date")
+    s.add_argument("store")
+    s.add_argument("--from-date", type=dt.date.fromisoformat, help="recompute from this trade date on, changed or not")
+
     s = sub.add_parser("sql", help="run ad hoc SQL over the price and log views")
     s.add_argument("query")
     s.add_argument("tables")
     s.add_argument("--out", help="write the result here as Parquet instead of showing it")
     s.add_argument("--show", type=int, default=20)
 
-    s = sub.add_parser("report", help="run a report over a table folder")
+    s = sub.add_parser("report", help="run a report over a store or a table folder")
     s.add_argument("name")
+    for parameter, kind in REPORT_PARAMETERS.items():
+        s.add_argument(f"--{parameter.replace('_', '-')}", type=kind)
     s.add_argument("tables")
     s.add_argument("--out", help="write the result here as Parquet instead of showing it")
     s.add_argument("--show", type=int, default=20)
     return p
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The named report with the parameters that were given; it must take all of them."""
+    report = None if args.name.startswith("_") else getattr(reports, args.name, None)
+    if not inspect.isfunction(report) or report.__module__ != reports.__name__:
+        raise SystemExit(f"unknown report {args.name}")
+    given = {p: getattr(args, p) for p in REPORT_PARAMETERS if getattr(args, p) is not None}
+    unknown = given.keys() - inspect.signature(report).parameters.keys()
+    if unknown:
+        raise SystemExit(f"report {args.name} takes no {', '.join(sorted(unknown))}")
+    return report(spark, args.tables, **given)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(master=args.master)
@@ -86,7 +120,7 @@ def main(argv: list[str] | None = None) -> int:
             source=args.source, preferred=args.preferred,
         )
         print(f"merge run {run.run_id}: {run.counts}")
-    elif args.command in ("ingest-range", "ingest-all"):
+    elif args.command in ("ingest-range", "ingest-all", "daily"):
         store = PriceStore(spark, args.store)
         landed = vendor.read_landed(spark, args.landed, args.format)
         if args.command == "ingest-range":
@@ -94,19 +128,28 @@ def main(argv: list[str] | None = None) -> int:
                 store, landed, args.source, args.tickers, args.start, args.end, _now(args.now)
             )
             print(f"staged {staged.rows} rows as batch {staged.first_batch_id}")
+        elif args.command == "daily":
+            daily.update_market(store, landed, _now(args.now)).show(truncate=False)
         else:
             done = ingest.ingest_all_landings(store, landed, _now(args.now))
             print(f"processed {len(done)} landings")
     elif args.command == "compact":
         print(f"compacted: {maintenance.compact_logs(PriceStore(spark, args.store))}")
+    elif args.command == "load-config":
+        rows = spark.read.parquet(args.file) if args.file.endswith(".parquet") else spark.read.schema(SOURCE_PRIORITY).csv(args.file, header=True)
+        config.load_source_config(PriceStore(spark, args.store), rows).show(truncate=False)
+    elif args.command == "refresh-metrics":
+        store = PriceStore(spark, args.store)
+        if args.from_date:
+            metric_store.refresh_metrics(store, args.from_date)
+        else:
+            metric_store.update_metrics(store)
     elif args.command in ("report", "sql"):
         if args.command == "sql":
-            t = TableFolder(spark, args.tables)
+            t = open_tables(spark, args.tables)
             df = views.query_views(spark, t.price_core, t.batch_runs, t.merge_runs, args.query)
-        elif args.name.startswith("_") or not hasattr(reports, args.name):
-            raise SystemExit(f"unknown report {args.name}")
         else:
-            df = getattr(reports, args.name)(spark, args.tables)
+            df = _report(spark, args)
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:

@@ -34,13 +34,17 @@ ERROR_MAX = 4000
 RUN_STATUSES = ("STARTED", "SUCCESS", "FAILED")
 
 
-def health_check(core: DataFrame) -> DataFrame:
-    """Core bars failing any validity check or flagged as a large daily move."""
-    flags = metrics.data_quality_flags(core)
+def fails_a_check() -> Column:
+    """True for a bar whose flags show a failed validity check or a large daily move."""
     bad = F.col("large_daily_move_flag") == 1
     for name in metrics.VALIDITY_FLAGS:
         bad = bad | (F.col(name) == 0)
-    return flags.where(bad)
+    return bad
+
+
+def health_check(core: DataFrame) -> DataFrame:
+    """Core bars failing any validity check or flagged as a large daily move."""
+    return metrics.data_quality_flags(core).where(fails_a_check())
 
 
 def quality_summary(core: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barkeep.functions.ordering import number_rows, top_k
 from barkeep.operators import metrics
+from barkeep.operators.quality import fails_a_check
 from barkeep.schemas import CORE_COLUMNS
 
 DEFAULT_TOP_K = 10
@@ -138,6 +139,13 @@ def ordered_series(metric: DataFrame) -> DataFrame:
     return metric.orderBy("symbol", "trade_date")
 
 
+def newest_bar_metrics(wide: DataFrame) -> DataFrame:
+    """Each symbol's newest row of the wide metric table, with ``flagged_bars``, how many of its rows fail a check."""
+    rest = [c for c in metrics.BAR_METRIC_COLUMNS if c != "symbol"]
+    newest = wide.groupBy("symbol").agg(F.max(F.struct(*rest)).alias("row"), F.count_if(fails_a_check()).alias("flagged_bars"))
+    return newest.select("symbol", "row.*", "flagged_bars")
+
+
 def symbol_metric_history(core: DataFrame, symbol: str) -> DataFrame:
     """The full ordered metric history of one symbol (matched exactly), numbered from its earliest day.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.plans import config as config_plan
-from barkeep.plans import ingest, merge, metric_store, views
+from barkeep.plans import daily, ingest, merge, metric_store, views
 from barkeep.plans.reports import RUN_TIME
 from barkeep.session import work_folder
 from barkeep.sources.store import PriceStore
@@ -120,6 +120,12 @@ def ingest_all_landings(spark: SparkSession, root: str) -> DataFrame:
     return store.core()
 
 
+def daily_market_update(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every landing, bring the stored metrics up to date; each symbol's newest bar with its metrics."""
+    store = _store(spark, root, "daily")
+    return daily.update_market(store, TableFolder(spark, root).vendor_bars, RUN_TIME)
+
+
 def ingest_ticker_range(spark: SparkSession, root: str) -> DataFrame:
     """Stage one feed's landed bars of every core symbol for the first half of 2026 as one batch and merge."""
     store = _store(spark, root, "ingest-range")

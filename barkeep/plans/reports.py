@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from barkeep.operators import audit, coverage, feeds, indicators, metrics, quality, reconcile, screens, summaries
 from barkeep.sources import vendor
+from barkeep.sources.store import StoreTables, open_tables
 from barkeep.sources.tables import TableFolder
 
 RUN_TIME = dt.datetime(2026, 7, 6, 0, 0, 0)
 """Default run time for merge reports: after every stamp in a year of daily data ending mid-2026."""
 
 
-def _t(spark: SparkSession, root: str) -> TableFolder:
-    return TableFolder(spark, root)
+def _t(spark: SparkSession, root: str) -> TableFolder | StoreTables:
+    return open_tables(spark, root)
 
 
 # -- metrics over core -------------------------------------------------------
@@ -54,8 +55,8 @@ def data_quality_flags(spark: SparkSession, root: str) -> DataFrame:
     return metrics.data_quality_flags(_t(spark, root).price_core)
 
 
-def large_daily_moves(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.large_daily_moves(_t(spark, root).price_core)
+def large_daily_moves(spark: SparkSession, root: str, threshold: float = metrics.LARGE_MOVE_THRESHOLD) -> DataFrame:
+    return metrics.large_daily_moves(_t(spark, root).price_core, threshold)
 
 
 # -- quality -----------------------------------------------------------------
@@ -116,24 +117,25 @@ def top_momentum_history(spark: SparkSession, root: str) -> DataFrame:
     return screens.top_momentum_history(_t(spark, root).price_core)
 
 
-def top_daily_returns(spark: SparkSession, root: str) -> DataFrame:
-    return screens.top_daily_returns(_t(spark, root).price_core)
+def top_daily_returns(spark: SparkSession, root: str, k: int = screens.DEFAULT_TOP_K) -> DataFrame:
+    return screens.top_daily_returns(_t(spark, root).price_core, k)
 
 
-def top_volatility(spark: SparkSession, root: str) -> DataFrame:
-    return screens.top_volatility(_t(spark, root).price_core)
+def top_volatility(spark: SparkSession, root: str, k: int = screens.DEFAULT_TOP_K) -> DataFrame:
+    return screens.top_volatility(_t(spark, root).price_core, k)
 
 
 def positive_momentum(spark: SparkSession, root: str) -> DataFrame:
     return screens.positive_momentum(_t(spark, root).price_core)
 
 
-def symbol_metric_history(spark: SparkSession, root: str) -> DataFrame:
-    """History of the symbol with the most core bars (the benchmark symbol in a typical feed)."""
+def symbol_metric_history(spark: SparkSession, root: str, symbol: str | None = None) -> DataFrame:
+    """History of one symbol, by default the one with the most core bars (the benchmark symbol in a typical feed)."""
     core = _t(spark, root).price_core
-    busiest = core.groupBy("symbol").count().orderBy(F.col("count").desc(), F.col("symbol")).select("symbol").limit(1)
-    chosen = busiest.collect()
-    return screens.symbol_metric_history(core, chosen[0]["symbol"] if chosen else "")
+    if symbol is None:
+        busiest = core.groupBy("symbol").count().orderBy(F.col("count").desc(), F.col("symbol")).select("symbol").first()
+        symbol = busiest["symbol"] if busiest else ""
+    return screens.symbol_metric_history(core, symbol)
 
 
 # -- summaries ---------------------------------------------------------------

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barkeep.schemas import BATCH_RUNS, CORE, MERGE_RUNS, SOURCE_PRIORITY, STAGING, VENDOR_BARS
-from barkeep.sources.tables import read_table, table_path
+from barkeep.sources.tables import TableFolder, read_table, table_path
 
 LEDGER = T.StructType([
     T.StructField("landing_id", T.LongType()),
@@ -304,6 +304,10 @@ class PriceStore:
     def core(self, version: int | None = None) -> DataFrame:
         return self.read_version("price_core", CORE, version)
 
+    def core_version(self) -> int:
+        """The version that :meth:`core` reads by default; 0 for a linked table or none."""
+        return max(self.versions("price_core"), default=0)
+
     def config(self, version: int | None = None) -> DataFrame:
         return self.read_version("source_priority", SOURCE_PRIORITY, version)
 
@@ -341,3 +345,22 @@ class PriceStore:
 
     def next_run_id(self) -> int:
         return (self.merge_runs().agg(F.max("run_id")).first()[0] or 0) + 1
+
+
+class StoreTables:
+    """The current tables of a store, by the names they have in a folder of tables; landed files aren't part of it."""
+
+    def __init__(self, store: PriceStore):
+        self.price_staging = store.staging()
+        self.price_core = store.core()
+        self.source_priority = store.config()
+        self.batch_runs = store.batch_runs()
+        self.merge_runs = store.merge_runs()
+
+
+def open_tables(spark: SparkSession, root: str) -> TableFolder | StoreTables:
+    """The tables under ``root``, which is a store or a folder of ``<table>.parquet`` files."""
+    store = PriceStore(spark, root)
+    if any(store.fs.exists(store.path(name)) for name in ("links", "price_core", "price_staging")):
+        return StoreTables(store)
+    return TableFolder(spark, root)
