@@ -1,14 +1,13 @@
 """Score texts by a byte model learnt from the corpus: context-tree weighting.
 
-The model spells each word byte by byte, a byte as eight yes-or-no decisions.
-A decision is predicted from the bytes before it in the word, up to ``DEPTH``.
-For every context of every length the corpus gives counts, and from them a
-Krichevsky-Trofimov estimate. Context-tree weighting mixes the estimates of all
-lengths, each weighted by how well it codes the training texts compared with
-the longer contexts below it. Every length starts at the last byte, so all that
-a mixture needs lies with that byte, and the trees are computed side by side.
-Words that training has seen also count as a whole: a token's probability is
-``SPELT`` of its spelling's plus the rest of its share of the training tokens.
+The model spells a text byte by byte, a byte as eight yes-or-no decisions. One
+space follows each word, and one more ends the text. A decision is predicted
+from the bytes before it, up to ``DEPTH`` and across spaces into earlier words.
+For every context of every length, the empty one included, the corpus gives
+counts, and from them a Krichevsky-Trofimov estimate. Context-tree weighting
+mixes the estimates of all lengths, each weighted by how well it codes the
+training texts compared with the longer contexts below it. The trees below each
+last byte are computed side by side; only sums of a fixed size meet at the root.
 
 Texts are scored in parts of a few thousand documents. A part lists its distinct
 words and contexts once, looks them up in the corpus by joins and returns to its
@@ -26,48 +25,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.llm.mixing import word_count
-from barkeep.llm.words import Words, all_words, grouped
+from barkeep.llm.words import IS_SPACE, Words, all_words, grouped
 
 DEPTH = 5
-END = 0x20  # ends a word; alone, it ends the text
+END = 0x20  # ends a word; a second one ends the text
 WORD = np.uint64(1 << 63)  # marks the codes of words; contexts have smaller ones
 END_CODE = np.int64(-(1 << 63))
-PART_ROWS = 4096
-BATCH_ROWS = 2048
-SPELT = 0.1  # how many tokens are expected to be new words
-
-
-def _spelling(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the chosen words, and the end of each: the code of its context and itself, and its word."""
-    length = words.end[which] - words.start[which] + 1
-    first = np.cumsum(length) - length
-    word = np.repeat(np.arange(len(which)), length)
-    at = np.arange(len(word)) - first[word]
-    source = np.minimum(words.start[which][word] + at, max(len(words.bytes) - 1, 0))
-    byte = np.where(at == length[word] - 1, END, words.bytes[source]).astype(np.int64)
-    code = np.zeros(len(word), np.int64)
-    for back in range(1, DEPTH + 1):
-        before = np.zeros(len(word), np.int64)
-        before[back:] = byte[:-back] if back < len(byte) else 0
-        before = np.where(at >= back, before, np.where(at == back - 1, END, 0))
-        code = code << 8 | before
-    return code << 8 | byte, word
-
-
-END_CONTEXT = np.int64(END << 8 * DEPTH | END)
-
-
-def _listed(texts, train: np.ndarray, with_words: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all words (if asked for) and contexts in the texts, with their counts in the training texts."""
-    words, ends = all_words(texts), np.array([train.sum()])
-    distinct, where, number = grouped(words.hash | WORD)
-    seen = np.bincount(number, train[words.text], len(distinct)).astype(np.int64)
-    contexts, word = _spelling(words, where)
-    contexts, _, number = grouped(np.append(contexts, END_CONTEXT))
-    n = np.bincount(number, np.append(seen[word], ends), len(contexts)).astype(np.int64)
-    if not with_words:
-        return contexts, n
-    return np.concatenate([contexts, [END_CODE], distinct.view(np.int64)]), np.concatenate([n, ends, seen])
+PART_ROWS = 8192
+BATCH_ROWS = 512
+
+
+def _spelling(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the texts, with the spaces that end words and texts: the code of its context and itself, and its text."""
+    texts, length = len(words.offsets) - 1, words.end - words.start + 1
+    size = np.bincount(words.text, length, texts).astype(np.int64) + 1
+    # DEPTH spaces before each text are the context of its first byte.
+    last = np.cumsum(size + DEPTH) - 1
+    padding = ((last - size - DEPTH + 1)[:, None] + np.arange(DEPTH)).ravel()
+    letter, counted = np.ones((2, (size + DEPTH).sum()), bool)
+    letter[padding] = letter[last] = counted[padding] = False
+    letter[np.cumsum(length) - 1 + DEPTH * (words.text + 1) + words.text] = False
+    stream = np.full(len(letter), END, np.uint8)
+    stream[letter] = words.bytes[~IS_SPACE[words.bytes]]
+    code = np.zeros(max(len(stream) - DEPTH, 0), np.int64)
+    for back in [*range(1, DEPTH + 1), 0]:
+        code <<= 8
+        code |= stream[DEPTH - back : len(stream) - back]
+    return code[counted[DEPTH:]], np.repeat(np.arange(texts), size)
+
+
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in no order, and for every code the number of its distinct one."""
+    found = pa.array(codes.view(np.int64)).dictionary_encode()
+    return np.asarray(found.dictionary), np.asarray(found.indices)
+
+
+def _batches(table: pa.Table) -> Iterator[tuple[pa.Table, Words, np.ndarray, np.ndarray]]:
+    """A few rows at a time with their words, and the codes and texts of their bytes."""
+    for first in range(0, table.num_rows, BATCH_ROWS):
+        some = table.slice(first, BATCH_ROWS)
+        words = all_words(some["text"])
+        yield some, words, *_spelling(words)
+
+
+def _listed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words and contexts in the texts, with their counts in the training texts."""
+    codes, counts = [np.array([END_CODE])], [np.array([np.asarray(table["train"]).sum()])]
+    for some, words, context, text in _batches(table):
+        train = np.asarray(some["train"])
+        for code, of in ((words.hash | WORD, words.text), (context, text)):
+            distinct, number = _distinct(code)
+            codes.append(distinct)
+            counts.append(np.bincount(number[train[of]], minlength=len(distinct)))
+    distinct, _, number = grouped(np.concatenate(codes))
+    return distinct, np.bincount(number, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -77,51 +88,97 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - shift
 
 
-def _tree(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 probability of the last byte of every code after its context, mixed over all context lengths."""
-    byte, context = codes & 0xFF, codes >> 8
-    step = np.arange(8)[:, None]
-    bit = (byte >> (7 - step) & 1).ravel()
-    decision = (1 << step | byte >> (8 - step)).ravel()
-    counts = np.tile(counts, 8)
-    mixed = below = parts = None
-    for depth in range(DEPTH, 0, -1):
-        keys = np.tile(context >> 8 * (DEPTH - depth), 8) << 8 | decision
-        distinct, _, node = grouped(keys)
-        ones, both = np.bincount(node, counts * bit, len(distinct)), np.bincount(node, counts, len(distinct))
-        estimate = _log_gamma(ones + 0.5) + _log_gamma(both - ones + 0.5) - _log_gamma(both + 1) - math.log(math.pi)
-        predicted = (np.where(bit == 1, ones[node], (both - ones)[node]) + 0.5) / (both[node] + 1)
-        if mixed is None:
-            weighted, mixed = estimate, predicted
-        else:
-            parent = np.empty(len(weighted), np.int64)
-            parent[below] = node
-            longer = np.bincount(parent, weighted, len(distinct))
-            weighted = np.logaddexp(estimate, longer) - math.log(2)
-            stop = np.exp(estimate - math.log(2) - weighted)[node]
-            # A longer context that training never saw has nothing to say.
-            mixed = np.where(parts[below] > 0, stop * predicted + (1 - stop) * mixed, predicted)
-        below, parts = node, both
-    return np.log10(mixed).reshape(8, -1).sum(axis=0)
-
-
-def context_model(documents: DataFrame) -> DataFrame:
-    """``code`` and ``log_p`` of every context and next byte in documents with ``text`` and ``train``."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, BATCH_ROWS):
-                some = batch.slice(first, BATCH_ROWS)
-                codes, counts = _listed(some["text"], np.asarray(some["train"]).astype(np.int64), False)
-                yield pa.record_batch({"code": codes, "n": counts})
-
-    def tree(table: pa.Table) -> pa.Table:
+def _decide(keys: np.ndarray, n: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ``step``-th decision of sorted keys (context and next byte) that occur ``n`` times.
+
+    Returns each key's node (its context and the decisions before), how often
+    each node occurs, the logarithm of its estimate, and what it predicts for each key.
+    """
+    node = np.cumsum(np.diff(keys >> 8 - step, prepend=-1) != 0) - 1
+    bit = keys >> 7 - step & 1
+    ones, both = np.bincount(node, n * bit), np.bincount(node, n)
+    estimate = _log_gamma(ones + 0.5) + _log_gamma(both - ones + 0.5) - _log_gamma(both + 1) - math.log(math.pi)
+    return node, both, estimate, (np.where(bit == 1, ones[node], (both - ones)[node]) + 0.5) / (both[node] + 1)
+
+
+def _weigh(estimate: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithm of the mixture of a node's estimate with that of its longer contexts, and the estimate's share in it."""
+    weighted = np.logaddexp(estimate, longer) - math.log(2)
+    return weighted, np.exp(estimate - math.log(2) - weighted)
+
+
+def _mix(seen: np.ndarray, stop: np.ndarray, predicted: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """Predictions of a context and the longer ones; a longer one that training never saw has nothing to say."""
+    return np.where(seen, stop * predicted + (1 - stop) * longer, predicted)
+
+
+def _branches(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every code's eight decisions, mixed over the lengths from 1 to ``DEPTH``, and what the root needs.
+
+    That is whether training has seen the context of length 1, and in 2 rows of
+    256 the count of each byte and the logarithm of each decision's mixture.
+    """
+    keys, _, up = grouped(codes)
+    levels = [(keys, np.bincount(up, counts, len(keys)), up)]
+    for _ in range(DEPTH - 1):
+        keys, _, up = grouped(keys >> 16 << 8 | keys & 0xFF)
+        levels.append((keys, np.bincount(up, levels[-1][1], len(keys)), up))
+    mixed, seen, sums = np.empty((8, len(codes))), np.empty((8, len(codes)), bool), np.zeros((2, 256))
+    sums[0] = np.bincount(keys & 0xFF, levels[-1][1], 256)
+    for step in range(8):
+        below = None
+        for keys, n, up in levels:
+            node, both, estimate, predicted = _decide(keys, n, step)
+            if below is None:
+                at, weighted = up, estimate
+                mixed[step] = predicted[at]
+            else:
+                at, parent = up[at], np.empty(len(weighted), np.int64)
+                parent[below] = node[up]
+                weighted, stop = _weigh(estimate, np.bincount(parent, weighted, len(estimate)))
+                mixed[step] = _mix(seen[step], stop[node][at], predicted[at], mixed[step])
+            seen[step], below = (both[node] > 0)[at], node
+        decision = np.empty(len(weighted), np.int64)
+        decision[below] = 1 << step | (keys & 0xFF) >> 8 - step
+        sums[1] += np.bincount(decision, weighted, 256)
+    return mixed, seen, sums
+
+
+def _tree(codes: np.ndarray, counts: np.ndarray, root: np.ndarray | None = None) -> np.ndarray:
+    """log10 probability of the last byte of every code after its context, mixed over all context lengths.
+
+    ``root`` has the sums of ``_branches`` over the whole corpus, if these are not all of its codes.
+    """
+    mixed, seen, sums = _branches(codes, counts)
+    n, longer = sums if root is None else root
+    for step in range(8):
+        node, _, estimate, predicted = _decide(np.arange(256), n, step)
+        stop = _weigh(estimate, longer[1 << step : 2 << step])[1][node]
+        mixed[step] = _mix(seen[step], stop[codes & 0xFF], predicted[codes & 0xFF], mixed[step])
+    return np.log10(mixed).sum(axis=0)
+
+
+def context_model(totals: DataFrame) -> DataFrame:
+    """``code`` and ``log_p`` of every context and next byte, from each ``code`` and its count ``n`` in training."""
+
+    def summed(table: pa.Table) -> pa.Table:
+        sums = _branches(np.asarray(table["code"]), np.asarray(table["n"]))[2]
+        return pa.table({"last": table["last"][:1], "sums": [sums.ravel()]})
+
+    def rooted(table: pa.Table) -> pa.Table:
+        table = table.sort_by("last")
+        root = np.sum(table["sums"].to_pylist(), axis=0)
+        return pa.table({"last": table["last"], "sums": [root] * table.num_rows})
+
+    def tree(table: pa.Table, root: pa.Table) -> pa.Table:
         codes, n = np.asarray(table["code"]), np.asarray(table["n"])
-        return pa.table({"code": codes, "log_p": _tree(codes, n)})
+        return pa.table({"code": codes, "log_p": _tree(codes, n, np.reshape(root["sums"][0].as_py(), (2, 256)))})
 
-    totals = documents.select("text", "train").mapInArrow(listed, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    last = F.shiftright("code", 8 * DEPTH)
-    return totals.groupBy(last.alias("last")).applyInArrow(lambda table: tree(table), "code long, log_p double")
+    by_last = totals.select("code", "n", F.shiftright("code", 8 * DEPTH).alias("last")).groupBy("last")
+    sums = "last long, sums array<double>"
+    # At most 256 rows, one for each last byte.
+    root = by_last.applyInArrow(lambda table: summed(table), sums).groupBy().applyInArrow(lambda table: rooted(table), sums)
+    return by_last.cogroup(root.groupBy("last")).applyInArrow(lambda a, b: tree(a, b), "code long, log_p double")
 
 
 def score(documents: DataFrame) -> DataFrame:
@@ -140,7 +197,7 @@ def score(documents: DataFrame) -> DataFrame:
     dealt = documents.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
 
     def listed(table: pa.Table) -> pa.Table:
-        codes, counts = _listed(table["text"], np.asarray(table["train"]).astype(np.int64), True)
+        codes, counts = _listed(table)
         return pa.table({"part": np.full(len(codes), table["part"][0].as_py(), np.int32), "code": codes, "n": counts})
 
     def scored(table: pa.Table, values: pa.Table) -> pa.Table:
@@ -148,35 +205,35 @@ def score(documents: DataFrame) -> DataFrame:
         order = np.argsort(codes)
         codes, value = codes[order], value[order]
         at = lambda wanted: value[np.searchsorted(codes, wanted)]
-        mixed = lambda count, spelt: np.log10((1 - SPELT) * count / max(trained, 1) + SPELT * 10.0**spelt)
-        n = table.num_rows
-        ends, end_score = at(np.array([END_CODE]))[0], at(np.array([END_CONTEXT]))[0]
-        words = all_words(table["text"])
-        distinct, where, number = grouped(words.hash | WORD)
-        context, word = _spelling(words, where)
-        count, spelt = at(distinct.view(np.int64)), np.bincount(word, at(context), len(distinct))
-        total = lambda x: np.bincount(words.text, x, n)
-        tokens = np.bincount(words.text, minlength=n) + 1
-        known = total((count > 0)[number]).astype(np.int64) + int(ends > 0)
-        base = total(np.log10(count + 0.1)[number]) + math.log10(ends + 0.1)
-        model = total(mixed(count, spelt)[number]) + mixed(ends, end_score)
-        size = total(words.end - words.start + 1).astype(np.int64) + 1
-        first_seen = np.zeros(n, np.int64)
+        ends, found = at(np.array([END_CODE]))[0], []
+        for some, words, context, text in _batches(table):
+            n = some.num_rows
+            distinct, number = _distinct(words.hash | WORD)
+            count = at(distinct)
+            total = lambda x: np.bincount(words.text, x[number], n)
+            known = total(count > 0).astype(np.int64) + int(ends > 0)
+            base = total(np.log10(count + 0.1)) + math.log10(ends + 0.1)
+            distinct, spelt = _distinct(context)
+            model = np.bincount(text, at(distinct)[spelt], n)
+            found.append((np.bincount(words.text, minlength=n) + 1, known, base, model, np.bincount(text, minlength=n)))
+        tokens, known, base, model, size = (np.concatenate(x) for x in zip(*found, strict=True))
+        first_seen = np.zeros(table.num_rows, np.int64)
         first_seen[0] = new.sum()
         return pa.table({
             "doc_id": table["doc_id"], "train": table["train"], "n_tokens": tokens, "n_known": known, "known_words": first_seen,
             "base": base, "score": model, "size": size,
         })
 
-    by_code = Window.partitionBy("code")
-    values = (
-        dealt.groupBy("part").applyInArrow(lambda table: listed(table), "part int, code long, n long")
-        .select("part", "code", F.sum("n").over(by_code).alias("total"), F.row_number().over(by_code.orderBy("part")).alias("place"))
-        .join(context_model(documents), "code", "left")
-        .select(
-            "part", "code", F.coalesce("log_p", F.col("total").cast("double")).alias("value"),
-            ((F.col("code") < 0) & (F.col("total") > 0) & (F.col("place") == 1)).alias("new"),
-        )
+    by_code = Window.partitionBy("code").orderBy("part")
+    everywhere = by_code.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    codes = dealt.groupBy("part").applyInArrow(lambda table: listed(table), "part int, code long, n long").select(
+        "part", "code", F.sum("n").over(everywhere).alias("total"), F.row_number().over(by_code).alias("place")
+    )
+    # The condition on the code waits for the window, so that both uses of the list share one shuffle.
+    contexts = codes.where(F.when(F.col("place") == 1, F.col("code") >= 0)).select("code", F.col("total").alias("n"))
+    values = codes.join(context_model(contexts), "code", "left").select(
+        "part", "code", F.coalesce("log_p", F.col("total").cast("double")).alias("value"),
+        ((F.col("code") < 0) & (F.col("total") > 0) & (F.col("place") == 1)).alias("new"),
     )
     schema = "doc_id long, train boolean, n_tokens long, n_known long, known_words long, base double, score double, size long"
     rows = dealt.groupBy("part").cogroup(values.groupBy("part")).applyInArrow(lambda a, b: scored(a, b), schema).checkpoint()

@@ -106,6 +106,23 @@ def test_byte_model_is_a_distribution():
     assert np.allclose(p.reshape(2, 256).sum(axis=1), 1)
 
 
+def test_trees_side_by_side_share_one_root():
+    draw = np.random.default_rng(3)
+    codes = np.unique(draw.integers(0x61, 0x64, (400, 6)) @ (1 << 8 * np.arange(6)))
+    counts, last = draw.integers(0, 5, len(codes)), codes >> 40
+    groups = [last == x for x in np.unique(last)]
+    root = sum(language_model._branches(codes[g], counts[g])[2] for g in groups)
+    whole = language_model._tree(codes, counts)
+    assert len(groups) == 3 and all(np.allclose(language_model._tree(codes[g], counts[g], root), whole[g]) for g in groups)
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    rows = [(i, "red fox ran far " * 20, True) for i in range(20)]
+    rows += [(100, "red fox ran far red fox ran far", False), (101, "fox red far ran fox red far ran", False)]
+    got = {r["doc_id"]: r for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()}
+    assert abs(got[100]["base_score"] - got[101]["base_score"]) < 1e-6 and got[100]["score"] > got[101]["score"] + 3
+
+
 def test_pieces_give_the_tokens_back_and_fill_sequences(documents, texts):
     import os
 
