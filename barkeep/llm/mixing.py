@@ -108,7 +108,7 @@ def draws(targets: DataFrame, block: int, blocks_per_shard: int, seed: int) -> D
 
 def mix(
     documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-    block: int = 64, blocks_per_shard: int = 4096, seed: int = 0,
+    block: int = 64, blocks_per_shard: int = 4096, seed: int = 0, passes: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """The mix of ``documents`` (``doc_id``, ``source``, ``size`` in words): its documents and its parts.
 
@@ -117,10 +117,13 @@ def mix(
     has the mix itself: ``shard``, ``slot``, and the ``doc_id`` with the
     ``first_word`` and number of ``words`` that lie there. The last block of a
     source may be short. A source without words gives nothing; a NULL source is
-    a source of its own; repeated rows count as separate documents.
+    a source of its own; repeated rows count as separate documents. If every
+    source is read ``passes`` times anyway, the mix has only what the targets
+    ask for beyond that: nothing from a source that is above its target.
     """
     documents = documents.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")).checkpoint()
-    targets = source_targets(documents, weights, share, most)
+    beyond = F.greatest(F.col("target") - passes * F.col("source_size"), F.lit(0.0))
+    targets = source_targets(documents, weights, share, most).withColumn("target", beyond)
     placed = word_positions(documents)
     placed = placed.join(
         targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))

@@ -39,14 +39,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat small sources: every document stays, and some come twice.
+    """Repeat sources below their target weight: every document stays, and some come twice.
 
-    Sources share half as many words again as there are, by weight and up to
-    their own size, on top of one whole pass over everything. A document comes
-    a second time if the mix reads the block in which it begins.
+    A source gets what its target asks for beyond one whole pass over it; one
+    above its target is neither cut nor repeated. A document comes a second
+    time if the mix reads the block in which it begins.
     """
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    parts = mixing.mix(sized, share=0.5, most=1.0)[1]
+    parts = mixing.mix(sized, passes=1)[1]
     again = parts.where("first_word = 0").select("doc_id").distinct()
     return docs.select(*COLUMNS).unionByName(docs.join(again, "doc_id", "left_semi").select(*COLUMNS))
 

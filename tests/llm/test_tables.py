@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barkeep.llm import credentials, language_model, mixing, packing, resampling, set_join, sharding, url_filter, vector_search
 
 
@@ -23,6 +24,14 @@ def test_mix_meets_targets_without_overuse(spark):
     assert parts.select("shard", "slot", "doc_id", "first_word").distinct().count() == parts.count()
 
 
+def test_only_sources_below_their_target_are_repeated(spark):
+    sizes = {"a": 300, "b": 200, "c": 300}  # weights 5, 2 and 1: a and b may double, c is above its target
+    rows = [(i, "word " * 64, "en", s, 320) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.mix_sources(spark, docs, "").groupBy("source").count().collect()
+    assert {r["source"]: r["count"] for r in got} == {"a": 600, "b": 400, "c": 300}
+
+
 def test_shards_are_even_gapless_and_repeatable(documents):
     place = lambda: sorted((r["doc_id"] or -1, r["shard"], r["slot"]) for r in sharding.place_in_shards(documents, 7, ["doc_id", "text"]).collect())
     placed = place()
