@@ -84,6 +84,22 @@ def weigh(documents: DataFrame, model: np.ndarray) -> DataFrame:
     return documents.mapInArrow(score, ", ".join([*fields, "log_weight double"]))
 
 
+def count_good(weighed: DataFrame, labels: DataFrame) -> int:
+    """How many documents weigh at least as much as the threshold that best separates the labelled good from the bad.
+
+    Weights are compared in steps of about 1%, so that few rows reach the driver however many labels there are.
+    """
+    marks = labels.groupBy("doc_id").agg(F.max("good").alias("good"))
+    step = F.round(F.asinh("log_weight") * 100).cast("long").alias("step")
+    count = lambda good: F.count_if(F.col("good") == good)
+    steps = weighed.select("doc_id", step).join(marks, "doc_id", "left").groupBy("step").agg(F.count("*"), count(True), count(False))
+    ordered = np.array(sorted(tuple(r) for r in steps.collect()), np.int64).reshape(-1, 4)
+    n, good, bad = ordered[:, 1:].T
+    # Errors of a cut before each step, and after the last: good documents below it and bad ones above.
+    errors = np.append(0, np.cumsum(good)) + bad.sum() - np.append(0, np.cumsum(bad))
+    return int(n[np.argmin(errors) :].sum())
+
+
 def gumbel(*key: str | Column | int) -> Column:
     """Standard Gumbel noise that depends on ``key`` alone, so that a repeated task draws the same."""
     uniform = (F.shiftrightunsigned(F.xxhash64(*[F.lit(k) if isinstance(k, int) else k for k in key]), 11) + 0.5) / F.lit(2.0**53)
@@ -93,20 +109,19 @@ def gumbel(*key: str | Column | int) -> Column:
 def resample(documents: DataFrame, labels: DataFrame, share: float | None = None, sample: int = SAMPLE, seed: int = 0) -> DataFrame:
     """The documents drawn, with all their columns and ``log_weight``.
 
-    ``share`` of all documents is drawn: by default as many as are good among
-    the labelled ones, and all if there are no labels. Ties go to the smaller
+    ``share`` of all documents is drawn: by default as many as look good by
+    their weight, and all if there are no labels. Ties go to the smaller
     ``doc_id``; rows that repeat one with its ``doc_id`` share its fate.
     """
     labels = labels.where(F.col("good").isNotNull() & F.col("doc_id").isNotNull())
-    if share is None:
-        share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0]
-    if share is None:
+    if share is None and labels.isEmpty():
         return documents.drop("log_weight").withColumn("log_weight", F.lit(0.0))
     weighed = weigh(documents, fit(documents, labels, sample))
     key = F.round(F.col("log_weight") + gumbel(F.col("doc_id"), seed), 6)
     order = F.struct((-key).alias("key"), F.col("doc_id"))
     ranked = number_rows(weighed.select(order.alias("at")), ["at"], name="place", as_int=False, split_ties=True)
-    last = ranked.where(F.col("place") == max(round(share * ranked.count()), 1)).first()
+    number = count_good(weighed, labels) if share is None else round(share * ranked.count())
+    last = ranked.where(F.col("place") == max(number, 1)).first()
     if last is None:
         return weighed
     return weighed.where(order <= F.struct(F.lit(last["at"]["key"]).alias("key"), F.lit(last["at"]["doc_id"]).cast("long").alias("doc_id")))

@@ -19,7 +19,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw as large a share of the documents as is good among labelled ones; junk drops out."""
+    """Draw as many documents as look like those labelled good; junk drops out."""
     labels = read(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
     return resampling.resample(docs, labels).select(*COLUMNS)
 

@@ -156,3 +156,12 @@ def test_resampling_tells_held_out_junk_from_prose(spark):
     held_out = range(200, 400)
     assert np.mean([(i in kept) == (i % 4 != 0) for i in held_out]) > 0.95
     assert resampling.resample(docs, labels.limit(0)).count() == len(rows)
+
+
+def test_resampling_keeps_clean_documents_where_only_labelled_ones_hold_junk(spark):
+    draw = np.random.default_rng(4)
+    text = lambda junk: " ".join("".join(draw.choice(list("etaoins"), 5)) + ("###" if junk else "") for _ in range(40))
+    docs = spark.createDataFrame([(i, text(i < 100)) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i >= 100) for i in range(200)], "doc_id long, good boolean")
+    kept = {r["doc_id"] for r in resampling.resample(docs, labels).collect()}
+    assert len(kept & set(range(100, 600))) >= 490 and len(kept & set(range(100))) <= 10
