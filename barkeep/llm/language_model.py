@@ -33,6 +33,7 @@ WORD = np.uint64(1 << 63)  # marks the codes of words; contexts have smaller one
 END_CODE = np.int64(-(1 << 63))
 PART_ROWS = 8192
 BATCH_ROWS = 512
+MERGE_CODES = 1 << 19  # lists of codes are merged when so many, and twice what the last merge left, have come together
 
 
 def _spelling(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -68,17 +69,25 @@ def _batches(table: pa.Table) -> Iterator[tuple[pa.Table, Words, np.ndarray, np.
         yield some, words, *_spelling(words)
 
 
+def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, with the sums of their counts."""
+    distinct, _, number = grouped(np.concatenate(codes))
+    return distinct, np.bincount(number, np.concatenate(counts), len(distinct)).astype(np.int64)
+
+
 def _listed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words and contexts in the texts, with their counts in the training texts."""
-    codes, counts = [np.array([END_CODE])], [np.array([np.asarray(table["train"]).sum()])]
+    codes, counts, kept = [np.array([END_CODE])], [np.array([np.asarray(table["train"]).sum()])], 0
     for some, words, context, text in _batches(table):
         train = np.asarray(some["train"])
         for code, of in ((words.hash | WORD, words.text), (context, text)):
             distinct, number = _distinct(code)
             codes.append(distinct)
             counts.append(np.bincount(number[train[of]], minlength=len(distinct)))
-    distinct, _, number = grouped(np.concatenate(codes))
-    return distinct, np.bincount(number, np.concatenate(counts), len(distinct)).astype(np.int64)
+        if sum(map(len, codes)) > 2 * kept + MERGE_CODES:
+            merged, n = _merged(codes, counts)
+            codes, counts, kept = [merged], [n], len(merged)
+    return _merged(codes, counts)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
