@@ -8,8 +8,6 @@ packs its own, longest first, and leaves a few sequences open at most.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,11 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barkeep.llm.vocabularies import byte_bpe, vocabulary_folder
+
 LENGTH = 2048
 END = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
-# How the vocabulary's texts are split before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class SumOfSquares:
@@ -60,21 +57,18 @@ def token_pieces(documents: DataFrame, folder: str | None = None, length: int =
     """Tokenise documents and cut those over ``length`` tokens; the first piece takes the odd length.
 
     ``folder`` holds the vocabulary, by default what ``TOKENIZER_DIR`` names.
-    Every document ends with token 0, so a NULL or empty one is that token alone.
+    Every document ends with token 0, so a NULL or empty one is that token alone. The
+    vocabulary's own end marker inside a text is one token.
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
     """
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    folder = vocabulary_folder(folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encode = byte_bpe(folder, markers=True)
         for batch in batches:
             rows, ids = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                tokens = encoding.encode_ordinary(text.as_py() or "")
+                tokens = encode(text.as_py() or "")
                 tokens.append(END)
                 tokens = np.array(tokens, "<u4")
                 edges = [0, *range(len(tokens) % length or length, len(tokens) + 1, length)]

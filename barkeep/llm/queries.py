@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.llm import credentials, fingerprints, language_model, mixing, neighbours, packing, resampling, set_join, sharding, url_filter, vector_search
+from barkeep.llm import (
+    alignment, credentials, language_model, mixing, packing, repetitions, resampling, set_join, sharding, token_counts, url_filter, vector_search,
+)
 from barkeep.llm.tables import read
 
 
@@ -25,30 +27,6 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, whose last third comes from the next document."""
-    documents = read(spark, folder, "documents").select("doc_id", _text().alias("text"))
-
-    def with_sketch(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("entry", F.struct("text", fingerprints.sketch(F.col("text")).alias("sketch"))).drop("text")
-
-    rows = neighbours.with_next(documents, "doc_id", "entry", "next", with_sketch)
-    n, own, after = F.length("entry.text"), F.col("entry.sketch"), F.col("next.sketch")
-    third = F.floor(n / 3).cast("int")
-    edited = rows.select(
-        "doc_id", n.cast("long").alias("n_chars"), own.alias("own"), fingerprints.resemblance(own, after).alias("near_next"),
-        F.concat(F.substring("entry.text", F.lit(1), n - third), F.substring("next.text", F.lit(1), third)).alias("edited"),
-    )
-    rows = edited.withColumn("edited_sketch", fingerprints.sketch(F.col("edited")))
-    return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprints.as_text(F.col("own")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        fingerprints.resemblance(F.col("own"), F.col("edited_sketch")).alias("near_edited"), "near_next",
-        fingerprints.distinct_shingles(F.col("own")).alias("distinct_shingles"),
-        fingerprints.containment(F.col("own"), F.col("edited_sketch")).alias("kept_share"),
-    )
-
-
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources by weight takes from every document."""
     documents = read(spark, folder, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
@@ -100,3 +78,29 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that are kept when all are resampled towards those labelled good."""
     labels = read(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
     return resampling.resample(read(spark, folder, "documents").select("doc_id", "text"), labels).select("doc_id", "log_weight")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common their pairs are in the corpus."""
+    aligned = alignment.align(read(spark, folder, "documents"), digest=True)
+    return aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"), "n_group_links"
+    )
+
+
+def repeated_words(documents: DataFrame) -> DataFrame:
+    """The longest run of repeated words in every document, with digests of all runs and of the text without their repeats."""
+    found = repetitions.collapse_runs(documents)
+    # Longest first, then the smallest start and period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("short"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.before")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.short")).alias("period"), F.expr("1000 * best.length div -best.short").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, and whether that is more than a sequence of 2048 holds."""
+    return token_counts.count_tokens(read(spark, folder, "documents")).withColumn("over_limit", F.col("n_tokens") > packing.LENGTH)

@@ -1,7 +1,7 @@
 """Words of many texts at once, as 64-bit hashes in numpy arrays.
 
 Used inside Arrow functions, where Spark has already dealt out the rows. A word
-is a run without ASCII white space; A to Z count as lower case.
+is a run without ASCII white space; unless told otherwise, A to Z count as lower case.
 """
 
 from __future__ import annotations
@@ -54,10 +54,10 @@ def _hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return scatter((sums[end] - sums[start]) * _powers(pow(BASE, -1, 1 << 64), len(data))[start])
 
 
-def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, Words]]:
+def blocks(texts: pa.Array | pa.ChunkedArray, fold: bool = True) -> Iterator[tuple[int, int, Words]]:
     """Whole texts in blocks of about ``BLOCK_BYTES``: the first text's number, how many there are, and their words.
 
-    NULL counts as empty. ``Words.text`` starts at 0 in every block.
+    NULL counts as empty. ``Words.text`` starts at 0 in every block. Without ``fold``, case matters.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -69,7 +69,8 @@ def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, Words]
     first = 0
     while first < len(texts):
         last = max(int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1, first + 1)
-        yield first, last - first, _words(LOWER[data[offsets[first] : offsets[last]]], offsets[first : last + 1] - offsets[first])
+        part = data[offsets[first] : offsets[last]]
+        yield first, last - first, _words(LOWER[part] if fold else part, offsets[first : last + 1] - offsets[first])
         first = last
 
 
