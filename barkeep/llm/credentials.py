@@ -8,7 +8,9 @@ that alphabet: chi-squared uniformity, runs, and serial correlation.
 Random strings give p-values spread evenly over 0 to 1, words and paths give
 values near 0. So the upper half of the p-values of all strings of one encoding
 and length class tells how many random ones there are, and from which p-value on
-the share of ordinary strings stays below the false-discovery rate.
+the share of ordinary strings stays below the false-discovery rate. A lone key
+may well lie in the lower half, so each class is taken to hold two random strings
+more than show; where there are none, about as many ordinary ones may be reported.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 P_BINS = 20
+UNSEEN = 2  # random strings that a class is taken to hold beyond those that show
+GROUP = 256
 LEAST_P = 0.01  # below it a string is ordinary, however many random ones there are
 
 
@@ -46,12 +50,26 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     )
     none = F.array().cast("array<struct<start:int,end:int,text:string,part:string>>")
 
-    def add(seen: Column, m: Column) -> Column:
-        start = F.coalesce(F.try_element_at(seen, F.lit(-1))["end"], F.lit(0)) + F.length(m["before"])
-        one = F.struct(start.alias("start"), (start + F.length(m["text"])).alias("end"), m["text"].alias("text"), m["part"].alias("part"))
-        return F.when(m["text"].isNull(), seen).otherwise(F.concat(seen, F.array(one)))
+    def place(first: Column):
+        def add(seen: Column, m: Column) -> Column:
+            start = F.coalesce(F.try_element_at(seen, F.lit(-1))["end"], first) + F.length(m["before"])
+            one = F.struct(start.alias("start"), (start + F.length(m["text"])).alias("end"), m["text"].alias("text"), m["part"].alias("part"))
+            return F.when(m["text"].isNull(), seen).otherwise(F.concat(seen, F.array(one)))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, none, add)).otherwise(none)
+        return add
+
+    # Appending copies a list, so long ones are placed in groups, each from where the one before it ends.
+    width = lambda group: F.aggregate(group, F.lit(0), lambda n, m: n + F.length(m["before"]) + F.coalesce(F.length(m["text"]), F.lit(0)))
+    first = lambda groups: F.aggregate(groups, F.array(F.lit(0)), lambda at, group: F.concat(at, F.array(F.element_at(at, -1) + width(group))))
+    placed = lambda groups: F.flatten(F.zip_with(
+        groups, F.slice(first(groups), F.lit(1), F.size(groups)), lambda group, at: F.aggregate(group, none, place(at))
+    ))
+    return F.when(text.rlike(pattern), let(in_groups(found), placed)).otherwise(none)
+
+
+def in_groups(items: Column) -> Column:
+    """An array that isn't empty as an array of arrays of up to ``GROUP`` items."""
+    return let(items, lambda all_: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / GROUP)), lambda i: F.slice(all_, (i * GROUP + 1).cast("int"), F.lit(GROUP))))
 
 
 def _spans(found: Column, kind: str, rank: int) -> Column:
@@ -163,7 +181,7 @@ def least_p(documents: DataFrame, rate: float = 0.05) -> dict[tuple[str, int], f
         counts.setdefault((encoding, length_class), [0] * P_BINS)[at] = count
     cuts = {}
     for group, by_bin in counts.items():
-        random = 2 * sum(by_bin[P_BINS // 2 :])
+        random = 2 * sum(by_bin[P_BINS // 2 :]) + UNSEEN
         for at in range(P_BINS):
             above = sum(by_bin[at:])
             if above and above - random * (1 - at / P_BINS) <= rate * above:
@@ -200,14 +218,19 @@ def spans_text(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every span, or chain of overlapping spans, replaced by one mark; NULL stays NULL."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
     def cut(s: Column, span: Column) -> Column:
-        fresh = F.concat(s["done"], F.substring(text, s["at"] + 1, span["start"] - s["at"]), F.lit(mark))
+        fresh = F.concat(s["done"], F.substring(s["text"], s["at"] - s["first"] + 1, span["start"] - s["at"]), F.lit(mark))
         return F.struct(
-            F.when((span["start"] >= s["at"]), fresh).otherwise(s["done"]).alias("done"),
-            F.greatest(s["at"], span["end"]).alias("at"),
+            F.when((span["start"] >= s["at"]), fresh).otherwise(s["done"]).alias("done"), F.greatest(s["at"], span["end"]).alias("at"),
+            s["first"].alias("first"), s["text"].alias("text"),
         )
 
+    def cut_group(s: Column, group: Column) -> Column:
+        """Work on the part of the text that the group spans, so that long texts aren't searched and copied for every span."""
+        end = F.greatest(s["at"], F.array_max(F.transform(group, lambda span: span["end"])))
+        part = F.struct(F.lit("").alias("done"), s["at"].alias("at"), s["at"].alias("first"), F.substring(text, s["at"] + 1, end - s["at"]).alias("text"))
+        return F.aggregate(group, part, cut, lambda p: F.struct(F.concat(s["done"], p["done"]).alias("done"), p["at"].alias("at")))
+
+    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
     rest = lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.aggregate(in_groups(spans), start, cut_group, rest)).otherwise(text)

@@ -173,7 +173,8 @@ def near_copies(documents: DataFrame) -> DataFrame:
     Two documents are linked when they share at least ``ALIKE`` percent of all
     shingles of ``SHINGLE`` words that either has; a component is all that links
     reach, named by its least ``doc_id``. A shorter text is one shingle. A text
-    that is NULL or has no words is linked with nothing. Repeated rows stay.
+    that is NULL or has no words is linked with nothing. Repeated rows stay. A
+    text that only rows with a NULL ``doc_id`` hold is linked with equal ones alone.
     """
     sets = (
         _described(documents, True).where("n_shingles > 0").groupBy("digest")

@@ -62,6 +62,41 @@ def test_secrets_by_form_and_by_randomness(spark):
     assert sum(found[10 + i] == "random:4:44" for i in range(40)) >= 30
 
 
+def test_spans_by_form_equal_plain_matching(spark, monkeypatch):
+    monkeypatch.setattr(credentials, "GROUP", 3)
+    draw = np.random.default_rng(5)
+    # Made-up credentials and parts of them.
+    parts = ["token", "Secret=", "api_key: '", "APIKEY", "=", ": ", '"', " ", "𝄞", "hunter2", "abc", "AKIA", "AKIA" + "Z9" * 9, "0af3" * 7, "F" * 9, ".", "\n", "passwd"]
+    rows = [(i, "".join(draw.choice(parts, draw.integers(0, 60)))) for i in range(400)]
+    want = {}
+    for i, text in rows:
+        spans = []
+        for rank, (kind, pattern, group, least) in enumerate(credentials.FORMS):
+            spans += [(m.start(), rank, m.end(), kind) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+        want[i] = sorted(spans)
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("secrets", credentials.formed(F.col("text")))
+    assert {r["doc_id"]: [tuple(s) for s in r["secrets"]] for r in df.collect()} == want
+    for i, masked in df.select("doc_id", credentials.redacted(F.col("text"), F.col("secrets"))).collect():
+        text, at, done = dict(rows)[i], 0, ""
+        for start, _, end, _ in want[i]:
+            done += text[at:start] + "[SECRET]" if start >= at else ""
+            at = max(at, end)
+        assert masked == done + text[at:]
+
+
+def test_a_lone_key_is_found_among_ordinary_strings(spark):
+    draw, found, ordinary = np.random.default_rng(1), 0, 0
+    letters = list(credentials.ALPHABETS["base64"][:62])
+    names = ["internationalisation", "river", "stone", "configuration", "path", "main", "user", "guide", "quality", "index", "network", "module"]
+    for _ in range(20):
+        # A made-up key and made-up paths.
+        rows = [(i, "see " + "/".join(draw.choice(names, 5))) for i in range(300)] + [(300, "key " + "".join(draw.choice(letters, 44)))]
+        secrets = credentials.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where(F.size("secrets") > 0).select("doc_id").collect()
+        found += (300,) in {tuple(r) for r in secrets}
+        ordinary += len(secrets) - ((300,) in {tuple(r) for r in secrets})
+    assert found >= 18 and ordinary <= 0.05 * 20 * 300
+
+
 def test_redaction_joins_overlapping_spans(spark):
     df = spark.createDataFrame([("token=" + "ab12" * 8 + " stays",), (None,), ("clean",)], "text string")
     got = credentials.find_secrets(df).select(credentials.redacted(F.col("text"), F.col("secrets"))).collect()
