@@ -3,7 +3,9 @@
 Layout under one root folder (any Hadoop-compatible file system)::
 
     price_staging/<write>/       append-only; each staging write is its own sub-folder
-    price_core/version=N/        core snapshots; the newest one with _SUCCESS is current
+    price_core/version=N/        core snapshots; the newest one with _SUCCESS is the base
+    price_core_months/           months written since, as trade_month=M/version=V/
+    price_core_commits/<write>/  which months a version replaced; a version counts once this is written
     source_priority/version=N/   configuration snapshots, same rule
     batch_runs/<write>/          append-only ingestion log, one row per state change
     merge_runs/<write>/          append-only merge log, one row per state change
@@ -13,7 +15,8 @@ Layout under one root folder (any Hadoop-compatible file system)::
 
 Parquet has no transactions. A new core is written to a new ``version=N``
 folder and becomes current only when Spark's job commit writes ``_SUCCESS``,
-so a failed write leaves the previous version readable. Appends write a new
+so a failed write leaves the previous version readable. A merge that changes a
+few months writes only those, as a version on top of the last snapshot. Appends write a new
 sub-folder named by the caller; a write whose folder already holds
 ``_SUCCESS`` is known to be done, which makes replays idempotent. One writer
 per store is assumed.
@@ -24,7 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +59,12 @@ SUPERSEDED = T.StructType([
 ])
 """Writes whose rows were compacted into write ``by``; they count as gone once ``by`` is committed."""
 
+COMMITS = T.StructType([
+    T.StructField("version", T.IntegerType()),
+    T.StructField("month", T.DateType()),
+])
+"""Months that a version of a snapshot table replaced, by their first day."""
+
 MARKS = T.StructType([
     T.StructField("write", T.StringType()),
     T.StructField("max_batch_id", T.LongType()),
@@ -65,6 +74,11 @@ MARKS = T.StructType([
 """Per staging write, the largest ids and stamp it may hold (recorded before the write)."""
 
 
+def month_of(column: str) -> Column:
+    """The first day of a date's month."""
+    return F.trunc(column, "month")
+
+
 class FileSystem:
     """Listing and existence checks through the session's Hadoop file system."""
 
@@ -267,8 +281,8 @@ class PriceStore:
     def ledger(self) -> DataFrame:
         """Ledger rows whose staging or quarantine write was committed (compacted writes included)."""
         done = self.fs.committed_children(self.path("price_staging")) + self.fs.committed_children(self.path("quarantine"))
-        led = self.read_appended("landing_batches", LEDGER)
-        return led.where(F.col("write").isin(done)) if done else led.limit(0)
+        committed = self.spark.createDataFrame([(w,) for w in done], "write string")
+        return self.read_appended("landing_batches", LEDGER).join(committed, "write", "left_semi")
 
     def committed_writes(self, table: str) -> list[str]:
         return self._committed_writes(table)
@@ -278,35 +292,79 @@ class PriceStore:
 
     # -- versioned snapshots -------------------------------------------------
     def versions(self, table: str) -> list[int]:
-        """Committed versions of a snapshot table, oldest first."""
+        """Committed whole versions of a snapshot table, oldest first."""
         names = self.fs.committed_children(self.path(table))
         return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
 
+    def _month_versions(self, table: str) -> list[tuple[int, dt.date]]:
+        """Committed (version, month) pairs: a few for each merge since the last whole version."""
+        if not self.fs.exists(self.path(f"{table}_commits")):
+            return []
+        whole = max(self.versions(table), default=0)
+        commits = self.read_appended(f"{table}_commits", COMMITS).where(F.col("version") > whole)
+        return sorted((r["version"], r["month"]) for r in commits.collect())
+
+    def current_version(self, table: str) -> int:
+        """The newest version, whole or of some months; 0 for a linked table or none."""
+        return max([*self.versions(table), *(v for v, _ in self._month_versions(table))], default=0)
+
+    def changed_months(self, table: str, since: int) -> list[dt.date] | None:
+        """Months written after version ``since``; None if the whole table was."""
+        if max(self.versions(table), default=0) > since:
+            return None
+        return sorted({month for version, month in self._month_versions(table) if version > since})
+
+    def _next_version(self, table: str) -> int:
+        """A number above every version, committed or not."""
+        used = self.fs.glob(f"{self.path(table)}/version=*") + self.fs.glob(f"{self.path(table)}_months/*/version=*")
+        return max((int(p.rstrip("/").rsplit("=", 1)[1]) for p in used), default=0) + 1
+
     def write_version(self, table: str, df: DataFrame) -> int:
         """Write ``df`` as the next version of ``table``; it becomes current once committed."""
-        known = [int(n.split("=", 1)[1]) for n in self.fs.children(self.path(table)) if n.startswith("version=")]
-        version = max(known, default=0) + 1
+        version = self._next_version(table)
         df.write.mode("errorifexists").parquet(f"{self.path(table)}/version={version:09d}")
         return version
 
-    def read_version(self, table: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-        """A committed version; by default the newest. A linked table counts as version 0."""
-        versions = self.versions(table)
-        linked = self._links(table)
-        if version is None:
-            version = versions[-1] if versions else (0 if linked else None)
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        if version == 0 and linked:
-            return self.spark.read.schema(schema).parquet(linked[-1][1])
-        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/version={version:09d}")
+    def write_months(self, table: str, df: DataFrame, months: list[dt.date]) -> int:
+        """Replace ``months`` of ``table`` by the rows of ``df``, all dated in them, as its next version.
+
+        Rows stay in their partitions, so ``df`` is computed once, and should be spread by its key.
+        """
+        version = self._next_version(table)
+        (
+            df.withColumn("month", month_of("trade_date")).withColumn("version", F.lit(version))
+            .sortWithinPartitions("month", "symbol", "trade_date")
+            .write.mode("append").partitionBy("month", "version").parquet(f"{self.path(table)}_months")
+        )
+        commit = self.spark.createDataFrame([(version, m) for m in months], COMMITS)
+        self.append(f"{table}_commits", commit.coalesce(1), f"version-{version:09d}")
+        return version
 
-    def core(self, version: int | None = None) -> DataFrame:
-        return self.read_version("price_core", CORE, version)
+    def read_version(self, table: str, schema: T.StructType, version: int | None = None, months: list[dt.date] | None = None) -> DataFrame:
+        """A committed version, by default the newest, or only some ``months`` of it. A linked table counts as version 0."""
+        upto = lambda v: version is None or v <= version
+        base, linked = max(filter(upto, self.versions(table)), default=0), self._links(table)
+        replaced = {month: v for v, month in self._month_versions(table) if v > base and upto(v)}
+        if base or linked:
+            whole = self.spark.read.schema(schema).parquet(f"{self.path(table)}/version={base:09d}" if base else linked[-1][1])
+        else:
+            whole = self.spark.createDataFrame([], schema)
+        if months is not None:
+            whole = whole.where(month_of("trade_date").isin(months) if months else F.lit(False))
+        if not replaced:
+            return whole
+        folder = f"{self.path(table)}_months"
+        paths = [f"{folder}/month={m}/version={v}" for m, v in sorted(replaced.items()) if months is None or m in months]
+        paths = [p for p in paths if self.fs.exists(p)]  # a month may have lost all its rows
+        whole = whole.where(~F.coalesce(month_of("trade_date").isin(list(replaced)), F.lit(False)))
+        return whole.unionByName(self.spark.read.schema(schema).parquet(*paths)) if paths else whole
+
+    def core(self, version: int | None = None, months: list[dt.date] | None = None) -> DataFrame:
+        return self.read_version("price_core", CORE, version, months)
 
     def core_version(self) -> int:
         """The version that :meth:`core` reads by default; 0 for a linked table or none."""
-        return max(self.versions("price_core"), default=0)
+        return self.current_version("price_core")
 
     def config(self, version: int | None = None) -> DataFrame:
         return self.read_version("source_priority", SOURCE_PRIORITY, version)
@@ -328,12 +386,13 @@ class PriceStore:
         import) are scanned.
         """
         writes = self._committed_writes("price_staging")
-        marks = self.read_appended("staging_marks", MARKS).where(
-            F.col("write").isin(writes) if writes else F.lit(False)
-        )
-        marked = {r["write"] for r in marks.select("write").collect()}
-        unmarked = [w for w in writes if w not in marked]
-        parts = [marks.agg(F.max("max_batch_id"), F.max("max_row_id"), F.max("max_ingested_at")).first()]
+        committed = self.spark.createDataFrame([(w,) for w in writes], "write string")
+        marks = committed.join(self.read_appended("staging_marks", MARKS), "write", "left")
+        top = marks.agg(
+            F.max("max_batch_id"), F.max("max_row_id"), F.max("max_ingested_at"),
+            F.collect_list(F.when(F.col("max_row_id").isNull(), F.col("write"))).alias("unmarked"),
+        ).first()
+        parts, unmarked = [top], top["unmarked"]
         if unmarked:
             scanned = self.staging_writes(unmarked)
             parts.append(scanned.agg(F.max("batch_id"), F.max("row_id"), F.max("ingested_at")).first())
