@@ -155,6 +155,15 @@ def stream_stage_landings(spark: SparkSession, root: str) -> DataFrame:
     return store.staging().where(F.col("batch_id") > F.lit(before))
 
 
+def stream_close_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the folder's landed vendor files, closing a landing after ten quiet minutes; every part and its status."""
+    store = _store(spark, root, "stream-close", ("price_staging", "batch_runs"))
+    streams.stream_stage_landings(
+        store, root, f"{store.root}/_checkpoints/close", RUN_TIME, pattern="vendor_bars*.parquet", quiet=streams.QUIET
+    )
+    return streams.landing_parts(store)
+
+
 def stream_upsert_core(spark: SparkSession, root: str) -> DataFrame:
     """Stream the folder's staged rows into core, merging per micro-batch; the final core."""
     store = _store(spark, root, "stream-upsert", ("price_core", "source_priority", "merge_runs"))

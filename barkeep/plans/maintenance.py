@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from barkeep.plans import merge
 from barkeep.schemas import BATCH_RUNS, MERGE_RUNS
-from barkeep.sources.store import LEDGER, MARKS, PriceStore
+from barkeep.sources.store import COMMITS, LEDGER, MARKS, PriceStore
 
 LOG_TABLES = {
     "batch_runs": BATCH_RUNS,
     "merge_runs": MERGE_RUNS,
     "landing_batches": LEDGER,
     "staging_marks": MARKS,
+    "price_core_commits": COMMITS,
+    f"{merge.SUMMARY}_commits": COMMITS,
     f"{merge.SUMMARY}_meta": merge.SUMMARY_META,
 }
 

@@ -40,8 +40,9 @@ LEDGER = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("write", T.StringType()),
+    T.StructField("part", T.IntegerType()),
 ])
-"""Landing ledger: a row counts only once the write it names (staging or quarantine) is committed."""
+"""Landing ledger; ``part`` is NULL where a landing was taken whole. A row counts only once the write it names (staging or quarantine) is committed."""
 
 QUARANTINE = T.StructType([*VENDOR_BARS.fields, T.StructField("batch_id", T.LongType())])
 
