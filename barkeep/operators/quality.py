@@ -7,7 +7,7 @@ before writing and refuse the write when they return anything.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkeep.functions.columns import broken_rules, trim_blanks
@@ -198,3 +198,23 @@ def config_violations(config: DataFrame) -> DataFrame:
         .select(F.col("priority").cast("string").alias("value"), F.lit("priority_repeated").alias("rule"))
     )
     return per_row.unionByName(dup_source).unionByName(dup_priority)
+
+
+def price_spikes(core: DataFrame, side: int = 10, limit: int = 5) -> DataFrame:
+    """Prices further from the median of their neighbours than ``limit`` times the median distance within the window.
+
+    The window holds the price and up to ``side`` known ones before and after it.
+    Twice the medians are whole sums of prices, so the test is exact; with a
+    spread of 0 any price but the median is a spike. Rows without an adjusted
+    close are skipped.
+    """
+    near = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-side, side)
+    middle_two = lambda sorted_: F.get(sorted_, F.floor((F.size(sorted_) - 1) / 2)) + F.get(sorted_, F.floor(F.size(sorted_) / 2))
+    known = core.where(F.col("adj_close").isNotNull()).select("symbol", "trade_date", "adj_close", F.sort_array(F.collect_list("adj_close").over(near)).alias("prices"))
+    twice = known.withColumn("twice", middle_two(F.col("prices")))
+    distance = lambda price: F.abs(price * 2 - F.col("twice"))
+    spread = twice.withColumn("distances", F.sort_array(F.transform("prices", distance))).withColumn("spread", middle_two(F.col("distances")))
+    return spread.where(distance(F.col("adj_close")) * 2 > F.col("spread") * limit).select(
+        "symbol", "trade_date", "adj_close", (F.col("twice").cast("double") / 2).alias("window_median"),
+        (F.col("spread").cast("double") / 4).alias("window_spread"),
+    )

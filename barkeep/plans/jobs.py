@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.plans import config as config_plan
-from barkeep.plans import daily, ingest, merge, metric_store, views
+from barkeep.plans import daily, ingest, merge, metric_store, recovery, views
 from barkeep.plans.reports import RUN_TIME
 from barkeep.session import work_folder
 from barkeep.sources.store import PriceStore
@@ -126,6 +126,11 @@ def daily_market_update(spark: SparkSession, root: str) -> DataFrame:
     return daily.update_market(store, TableFolder(spark, root).vendor_bars, RUN_TIME)
 
 
+def close_interrupted_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Finish what interrupted runs had staged and give each its final status; one row a run closed."""
+    return recovery.close_interrupted_runs(_store(spark, root, "close-runs"), RUN_TIME)
+
+
 def ingest_ticker_range(spark: SparkSession, root: str) -> DataFrame:
     """Stage one feed's landed bars of every core symbol for the first half of 2026 as one batch and merge."""
     store = _store(spark, root, "ingest-range")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.operators import audit, coverage, feeds, indicators, metrics, quality, reconcile, screens, summaries
+from barkeep.operators import audit, coverage, feeds, horizons, indicators, metrics, quality, reconcile, regimes, reliability, screens, summaries
 from barkeep.sources import vendor
 from barkeep.sources.store import StoreTables, open_tables
 from barkeep.sources.tables import TableFolder
@@ -241,6 +241,29 @@ def source_win_share(spark: SparkSession, root: str) -> DataFrame:
     return feeds.source_win_share(t.price_staging, t.price_core, t.source_priority)
 
 
+def source_reliability(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reliability.source_reliability(t.price_staging, t.source_priority)
+
+
+# -- longer horizons ---------------------------------------------------------
+
+def period_bars(spark: SparkSession, root: str) -> DataFrame:
+    return horizons.period_bars(_t(spark, root).price_core)
+
+
+def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return horizons.crossover_backtest(_t(spark, root).price_core)
+
+
+def volatility_regimes(spark: SparkSession, root: str, min_rows: int = regimes.MIN_ROWS, penalty: float = regimes.PENALTY) -> DataFrame:
+    return regimes.volatility_regimes(_t(spark, root).price_core, min_rows, penalty)
+
+
+def price_spikes(spark: SparkSession, root: str, side: int = 10, limit: int = 5) -> DataFrame:
+    return quality.price_spikes(_t(spark, root).price_core, side, limit)
+
+
 # -- run audit ---------------------------------------------------------------
 
 def batch_run_state(spark: SparkSession, root: str) -> DataFrame:
