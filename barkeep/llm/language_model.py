@@ -7,7 +7,8 @@ For every context of every length, the empty one included, the corpus gives
 counts, and from them a Krichevsky-Trofimov estimate. Context-tree weighting
 mixes the estimates of all lengths, each weighted by how well it codes the
 training texts compared with the longer contexts below it. The trees below each
-last byte are computed side by side; only sums of a fixed size meet at the root.
+pair of last bytes are computed side by side; only sums of a fixed size go up to
+the node of the last byte, and from there to the root.
 
 Texts are scored in parts of a few thousand documents. A part lists its distinct
 words and contexts once, looks them up in the corpus by joins and returns to its
@@ -121,15 +122,15 @@ def _mix(seen: np.ndarray, stop: np.ndarray, predicted: np.ndarray, longer: np.n
     return np.where(seen, stop * predicted + (1 - stop) * longer, predicted)
 
 
-def _branches(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every code's eight decisions, mixed over the lengths from 1 to ``DEPTH``, and what the root needs.
+def _branches(codes: np.ndarray, counts: np.ndarray, shortest: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every code's eight decisions, mixed over the lengths from ``shortest`` to ``DEPTH``, and what the node above needs.
 
-    That is whether training has seen the context of length 1, and in 2 rows of
-    256 the count of each byte and the logarithm of each decision's mixture.
+    That is whether training has seen the context of length ``shortest``, and in 2 rows
+    of 256 the count of each byte and the logarithm of each decision's mixture.
     """
     keys, _, up = grouped(codes)
     levels = [(keys, np.bincount(up, counts, len(keys)), up)]
-    for _ in range(DEPTH - 1):
+    for _ in range(DEPTH - shortest):
         keys, _, up = grouped(keys >> 16 << 8 | keys & 0xFF)
         levels.append((keys, np.bincount(up, levels[-1][1], len(keys)), up))
     mixed, seen, sums = np.empty((8, len(codes))), np.empty((8, len(codes)), bool), np.zeros((2, 256))
@@ -153,41 +154,70 @@ def _branches(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return mixed, seen, sums
 
 
-def _tree(codes: np.ndarray, counts: np.ndarray, root: np.ndarray | None = None) -> np.ndarray:
+def _above(sums: np.ndarray) -> np.ndarray:
+    """What a node passes on to the one above it, from the ``sums`` of all branches below it."""
+    passed = np.array([sums[0], np.zeros(256)])
+    for step in range(8):
+        seen = np.flatnonzero(sums[0])
+        node, _, estimate, _ = _decide(np.arange(256), sums[0], step)
+        weighted = _weigh(estimate, sums[1][1 << step : 2 << step])[0]
+        # Only decisions that some code takes have been counted below.
+        taken = np.unique(node[seen]) if len(seen) else seen
+        passed[1][(1 << step) + taken] = weighted[taken]
+    return passed
+
+
+def _tree(codes: np.ndarray, counts: np.ndarray, above: list[np.ndarray] | None = None) -> np.ndarray:
     """log10 probability of the last byte of every code after its context, mixed over all context lengths.
 
-    ``root`` has the sums of ``_branches`` over the whole corpus, if these are not all of its codes.
+    If these are not all codes of the corpus, ``above`` has the sums over all
+    branches of each node that they share with others, from the longest context to the root.
     """
-    mixed, seen, sums = _branches(codes, counts)
-    n, longer = sums if root is None else root
-    for step in range(8):
-        node, _, estimate, predicted = _decide(np.arange(256), n, step)
-        stop = _weigh(estimate, longer[1 << step : 2 << step])[1][node]
-        mixed[step] = _mix(seen[step], stop[codes & 0xFF], predicted[codes & 0xFF], mixed[step])
+    mixed, seen, sums = _branches(codes, counts, len(above or [0]))
+    for n, longer in above or [sums]:
+        for step in range(8):
+            node, both, estimate, predicted = _decide(np.arange(256), n, step)
+            stop = _weigh(estimate, longer[1 << step : 2 << step])[1][node]
+            mixed[step] = _mix(seen[step], stop[codes & 0xFF], predicted[codes & 0xFF], mixed[step])
+            seen[step] = (both[node] > 0)[codes & 0xFF]
     return np.log10(mixed).sum(axis=0)
 
 
 def context_model(totals: DataFrame) -> DataFrame:
     """``code`` and ``log_p`` of every context and next byte, from each ``code`` and its count ``n`` in training."""
 
-    def summed(table: pa.Table) -> pa.Table:
-        sums = _branches(np.asarray(table["code"]), np.asarray(table["n"]))[2]
-        return pa.table({"last": table["last"][:1], "sums": [sums.ravel()]})
+    def branch(table: pa.Table) -> pa.Table:
+        sums = _branches(np.asarray(table["code"]), np.asarray(table["n"]), 2)[2]
+        return pa.table({"pair": table["pair"][:1], "sums": [sums.ravel()]})
 
-    def rooted(table: pa.Table) -> pa.Table:
-        table = table.sort_by("last")
-        root = np.sum(table["sums"].to_pylist(), axis=0)
-        return pa.table({"last": table["last"], "sums": [root] * table.num_rows})
+    def added(table: pa.Table) -> np.ndarray:
+        # In a fixed order, so that a task that is run again gives the same sums.
+        return np.sum(table.sort_by("pair")["sums"].to_pylist(), axis=0)
 
-    def tree(table: pa.Table, root: pa.Table) -> pa.Table:
+    def last_byte(table: pa.Table) -> pa.Table:
+        return pa.table({"pair": table["pair"], "sums": [added(table)] * table.num_rows})
+
+    def node(table: pa.Table) -> pa.Table:
+        return pa.table({"pair": table["pair"][:1], "sums": [_above(np.reshape(table["sums"][0].as_py(), (2, 256))).ravel()]})
+
+    def tree(table: pa.Table, above: pa.Table) -> pa.Table:
         codes, n = np.asarray(table["code"]), np.asarray(table["n"])
-        return pa.table({"code": codes, "log_p": _tree(codes, n, np.reshape(root["sums"][0].as_py(), (2, 256)))})
+        sums = [np.reshape(above[c][0].as_py(), (2, 256)) for c in ("sums", "root")]
+        return pa.table({"code": codes, "log_p": _tree(codes, n, sums)})
 
-    by_last = totals.select("code", "n", F.shiftright("code", 8 * DEPTH).alias("last")).groupBy("last")
-    sums = "last long, sums array<double>"
-    # At most 256 rows, one for each last byte.
-    root = by_last.applyInArrow(lambda table: summed(table), sums).groupBy().applyInArrow(lambda table: rooted(table), sums)
-    return by_last.cogroup(root.groupBy("last")).applyInArrow(lambda a, b: tree(a, b), "code long, log_p double")
+    def rooted(table: pa.Table) -> pa.Table:
+        return pa.table({"byte": pa.array(np.asarray(table["pair"]) >> 8), "root": [added(table)] * table.num_rows})
+
+    by_pair = totals.select("code", "n", F.shiftright("code", 8 * (DEPTH - 1)).alias("pair")).groupBy("pair")
+    schema, byte = "pair long, sums array<double>", F.shiftright("pair", 8)
+    # At most 256 pairs for each last byte, and then one row for each last byte.
+    nodes = by_pair.applyInArrow(lambda table: branch(table), schema).groupBy(byte).applyInArrow(lambda table: last_byte(table), schema)
+    passed = nodes.groupBy(byte.alias("byte")).agg(F.min_by("sums", "pair").alias("sums"), F.min("pair").alias("pair"))
+    root = passed.select("pair", "sums").groupBy("pair").applyInArrow(lambda table: node(table), schema).groupBy().applyInArrow(
+        lambda table: rooted(table), "byte long, root array<double>"
+    )
+    above = nodes.withColumn("byte", byte).join(root, "byte").select("pair", "sums", "root")
+    return by_pair.cogroup(above.groupBy("pair")).applyInArrow(lambda a, b: tree(a, b), "code long, log_p double")
 
 
 def score(documents: DataFrame) -> DataFrame:

@@ -141,14 +141,48 @@ def test_byte_model_is_a_distribution():
     assert np.allclose(p.reshape(2, 256).sum(axis=1), 1)
 
 
-def test_trees_side_by_side_share_one_root():
+def by_recursion(codes, counts, code):
+    """log10 probability of a code's last byte, by walking down one path of the tree and adding up whole subtrees."""
+    letters = [(tuple(int(c) >> 8 * (language_model.DEPTH - i) & 0xFF for i in range(language_model.DEPTH)), int(c) & 0xFF, int(n)) for c, n in zip(codes, counts)]
+    lg = math.lgamma
+
+    def decisions(context, step, value):
+        bits = [(b >> 7 - step & 1, n) for c, b, n in letters if c[: len(context)] == context and b >> 8 - step == value]
+        ones, both = sum(n for bit, n in bits if bit), sum(n for _, n in bits)
+        return ones, both, lg(ones + 0.5) + lg(both - ones + 0.5) - lg(both + 1) - math.log(math.pi), len(bits) > 0
+
+    def weight(context, step, value):
+        own = decisions(context, step, value)[2]
+        if len(context) == language_model.DEPTH:
+            return own
+        below = {c[: len(context) + 1] for c, b, _ in letters if c[: len(context)] == context and b >> 8 - step == value}
+        return np.logaddexp(own, sum(weight(c, step, value) for c in below)) - math.log(2)
+
+    path, last = tuple(int(code) >> 8 * (language_model.DEPTH - i) & 0xFF for i in range(language_model.DEPTH)), int(code) & 0xFF
+    total = 0
+    for step in range(8):
+        value, bit, mixed = last >> 8 - step, last >> 7 - step & 1, None
+        for size in reversed(range(language_model.DEPTH + 1)):
+            ones, both, own, _ = decisions(path[:size], step, value)
+            predicted = ((ones if bit else both - ones) + 0.5) / (both + 1)
+            if mixed is None or not decisions(path[: size + 1], step, value)[1]:
+                mixed = predicted
+            else:
+                stop = math.exp(own - math.log(2) - weight(path[:size], step, value))
+                mixed = stop * predicted + (1 - stop) * mixed
+        total += math.log10(mixed)
+    return total
+
+
+def test_trees_side_by_side_equal_a_recursive_one(spark):
     draw = np.random.default_rng(3)
-    codes = np.unique(draw.integers(0x61, 0x64, (400, 6)) @ (1 << 8 * np.arange(6)))
-    counts, last = draw.integers(0, 5, len(codes)), codes >> 40
-    groups = [last == x for x in np.unique(last)]
-    root = sum(language_model._branches(codes[g], counts[g])[2] for g in groups)
+    codes = np.unique(draw.integers(0x61, 0x64, (150, 6)) @ (1 << 8 * np.arange(6)))
+    counts = draw.integers(0, 5, len(codes))
     whole = language_model._tree(codes, counts)
-    assert len(groups) == 3 and all(np.allclose(language_model._tree(codes[g], counts[g], root), whole[g]) for g in groups)
+    assert np.allclose(whole[:40], [by_recursion(codes, counts, c) for c in codes[:40]])
+    totals = spark.createDataFrame([(int(c), int(n)) for c, n in zip(codes, counts)], "code long, n long").repartition(3)
+    got = {r["code"]: r["log_p"] for r in language_model.context_model(totals).collect()}
+    assert len(got) == len(codes) and np.allclose([got[int(c)] for c in codes], whole)
 
 
 def test_scores_depend_on_the_order_of_words(spark):
