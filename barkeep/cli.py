@@ -32,7 +32,7 @@ from barkeep.sources import vendor
 from barkeep.sources.store import PriceStore, open_tables
 
 REPORT_PARAMETERS = {
-    "symbol": str, "symbols": str, "k": int, "threshold": float, "share": float, "risk_free": float,
+    "symbol": str, "symbols": str, "pattern": str, "k": int, "min_days": int, "threshold": float, "share": float, "risk_free": float,
     "start": dt.date.fromisoformat, "end": dt.date.fromisoformat,
 }
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkeep.operators import audit, coverage, feeds, horizons, indicators, metrics, quality, reconcile, regimes, reliability, screens, summaries
+from barkeep.operators import audit, coverage, feeds, horizons, indicators, metrics, patterns, peers, quality, reconcile, regimes, reliability, screens, summaries
 from barkeep.sources import vendor
 from barkeep.sources.store import StoreTables, open_tables
 from barkeep.sources.tables import TableFolder
@@ -260,6 +260,14 @@ def volatility_regimes(spark: SparkSession, root: str, min_rows: int = regimes.M
     return regimes.volatility_regimes(_t(spark, root).price_core, min_rows, penalty)
 
 
+def price_patterns(spark: SparkSession, root: str, pattern: str = patterns.FALL_AND_RECOVERY) -> DataFrame:
+    return patterns.price_patterns(_t(spark, root).price_core, pattern)
+
+
+def similar_symbols(spark: SparkSession, root: str, k: int = peers.PEERS, min_days: int = peers.MIN_DAYS) -> DataFrame:
+    return peers.similar_symbols(_t(spark, root).price_core, k, min_days)
+
+
 def price_spikes(spark: SparkSession, root: str, side: int = 10, limit: int = 5) -> DataFrame:
     return quality.price_spikes(_t(spark, root).price_core, side, limit)
 
