@@ -11,6 +11,7 @@ Commands
     report NAME TABLES         run a report over a store or a table folder; show it or write it as Parquet
     sql QUERY TABLES           run ad hoc SQL over the nine price and log views of a store or a table folder
     close-runs STORE           finish interrupted runs and give them their final status
+    withdraw STORE             take bad batches out of staging and restore the core bars they supplied
     compact STORE              rewrite the store's many small log writes as one write per table
 
 Reports take the parameters of their function, such as ``--symbol``, ``--k`` or
@@ -25,7 +26,7 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barkeep.plans import config, daily, ingest, maintenance, merge, metric_store, recovery, reports, views
+from barkeep.plans import config, daily, ingest, maintenance, merge, metric_store, recovery, reports, views, withdrawal
 from barkeep.schemas import SOURCE_PRIORITY
 from barkeep.session import build_session
 from barkeep.sources import vendor
@@ -79,6 +80,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--now")
     s.add_argument("--before", type=dt.datetime.fromisoformat, help="leave runs that started at this time or later open")
 
+    s = sub.add_parser("withdraw", help="take bad batches out of staging and restore the core bars they supplied")
+    s.add_argument("store")
+    s.add_argument("--now")
+    s.add_argument("--batches", type=lambda ids: [int(i) for i in ids.split(",")], help="comma-separated batch ids (default: every failed batch)")
+
     s = sub.add_parser("load-config", help="validate a source configuration and make it current")
     s.add_argument("store")
     s.add_argument("file", help="CSV with a header, or Parquet: source, priority, is_active, description")
@@ -143,6 +149,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"compacted: {maintenance.compact_logs(PriceStore(spark, args.store))}")
     elif args.command == "close-runs":
         recovery.close_interrupted_runs(PriceStore(spark, args.store), _now(args.now), args.before).show(truncate=False)
+    elif args.command == "withdraw":
+        withdrawal.withdraw_batches(PriceStore(spark, args.store), _now(args.now), args.batches).show(truncate=False)
     elif args.command == "load-config":
         rows = spark.read.parquet(args.file) if args.file.endswith(".parquet") else spark.read.schema(SOURCE_PRIORITY).csv(args.file, header=True)
         config.load_source_config(PriceStore(spark, args.store), rows).show(truncate=False)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.plans import config as config_plan
-from barkeep.plans import daily, ingest, merge, metric_store, recovery, views
+from barkeep.plans import daily, ingest, merge, metric_store, recovery, views, withdrawal
 from barkeep.plans.reports import RUN_TIME
 from barkeep.session import work_folder
 from barkeep.sources.store import PriceStore
@@ -131,6 +131,11 @@ def close_interrupted_runs(spark: SparkSession, root: str) -> DataFrame:
     return recovery.close_interrupted_runs(_store(spark, root, "close-runs"), RUN_TIME)
 
 
+def withdraw_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Take every failed batch back out of staging and core; one row a core bar that it had supplied."""
+    return withdrawal.withdraw_batches(_store(spark, root, "withdraw"), RUN_TIME)
+
+
 def ingest_ticker_range(spark: SparkSession, root: str) -> DataFrame:
     """Stage one feed's landed bars of every core symbol for the first half of 2026 as one batch and merge."""
     store = _store(spark, root, "ingest-range")

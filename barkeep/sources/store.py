@@ -11,6 +11,7 @@ Layout under one root folder (any Hadoop-compatible file system)::
     merge_runs/<write>/          append-only merge log, one row per state change
     landing_batches/<write>/     which batch staged (or rejected) which landing
     quarantine/<write>/          landed rows of rejected landings
+    withdrawn_batches/<write>/   batches whose rows no longer count as staged
     bar_metrics/trade_month=M/version=V/   stored per-bar metrics (see barkeep.plans.metric_store)
 
 Parquet has no transactions. A new core is written to a new ``version=N``
@@ -66,6 +67,8 @@ COMMITS = T.StructType([
 ])
 """Months that a version of a snapshot table replaced, by their first day."""
 
+WITHDRAWN = T.StructType([T.StructField("batch_id", T.LongType())])
+
 MARKS = T.StructType([
     T.StructField("write", T.StringType()),
     T.StructField("max_batch_id", T.LongType()),
@@ -264,14 +267,29 @@ class PriceStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def staging(self) -> DataFrame:
+        """Every staged row but those of withdrawn batches."""
+        return self._without_withdrawn(self.all_staged())
+
+    def all_staged(self) -> DataFrame:
+        """Every row ever staged, withdrawn ones included."""
         return self.read_appended("price_staging", STAGING)
 
-    def staging_writes(self, writes: list[str]) -> DataFrame:
-        """Staging rows of the given committed writes only."""
+    def staging_writes(self, writes: list[str], withdrawn: bool = False) -> DataFrame:
+        """Staging rows of the given committed writes only; those of ``withdrawn`` batches too if asked for."""
         paths = dict(self._sources("price_staging"))
         if not writes:
             return self.spark.createDataFrame([], STAGING)
-        return self.spark.read.schema(STAGING).parquet(*[paths[w] for w in writes])
+        rows = self.spark.read.schema(STAGING).parquet(*[paths[w] for w in writes])
+        return rows if withdrawn else self._without_withdrawn(rows)
+
+    def withdrawals(self) -> list[str]:
+        """Names of the withdrawals made so far."""
+        return self.fs.committed_children(self.path("withdrawn_batches"))
+
+    def _without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        if not self.withdrawals():
+            return rows
+        return rows.join(self.read_appended("withdrawn_batches", WITHDRAWN), "batch_id", "left_anti").select(*rows.columns)
 
     def batch_runs(self) -> DataFrame:
         return self.read_appended("batch_runs", BATCH_RUNS)
@@ -395,7 +413,7 @@ class PriceStore:
         ).first()
         parts, unmarked = [top], top["unmarked"]
         if unmarked:
-            scanned = self.staging_writes(unmarked)
+            scanned = self.staging_writes(unmarked, withdrawn=True)
             parts.append(scanned.agg(F.max("batch_id"), F.max("row_id"), F.max("ingested_at")).first())
         b = self.batch_runs().agg(F.max("batch_id")).first()[0] or 0
         batch = max([b] + [p[0] for p in parts if p[0] is not None])
