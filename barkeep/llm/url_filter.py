@@ -24,7 +24,8 @@ RULES = (
     ("com", "/fr/", True),
     ("com", "/de/", False),
 )
-SECOND_LEVELS = ("ac", "co", "com", "edu", "gov", "net", "org")
+# Labels under which country registries commonly sell names, as in co.uk.
+SECOND_LEVELS = ("ac", "co", "com", "edu", "gen", "go", "gob", "gouv", "gov", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -49,6 +50,32 @@ def suffix_of(domain: Column) -> Column:
     return F.regexp_replace(domain, r"^[^.]*\.", "")
 
 
+def with_domains(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """Add each distinct ``host``'s registered ``domain`` and public ``suffix``.
+
+    ``suffixes`` has a column ``suffix`` with the entries of a public suffix list:
+    ``or.jp``, ``*.ck`` (any label before it belongs to the suffix) or ``!www.ck``
+    (an exception to that). The longest one that fits counts, else the last label.
+    Without a list, the suffix is the last label or a common second level of a country.
+    """
+    if suffixes is None:
+        return hosts.withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("domain")))
+    entry = F.lower(F.trim("suffix"))
+    more = F.when(entry.startswith("!"), -1).when(entry.startswith("*."), 1).otherwise(0)
+    known = suffixes.select(F.regexp_replace(entry, r"^(!|\*\.)", "").alias("ending"), more.alias("more")).distinct()
+    labels = F.split("host", r"\.")
+    last = lambda n: F.array_join(F.slice(labels, -n, n), ".")
+    endings = hosts.select("host", F.size(labels).alias("labels"), F.inline(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.struct(n.alias("n"), last(n).alias("ending")))))
+    length = F.col("n") + F.col("more")
+    fits = endings.join(known, "ending").where(length <= F.col("labels"))
+    longest = fits.groupBy("host").agg(F.max(F.struct(F.col("more") == -1, length.alias("length")))["length"].alias("length"))
+    length = F.coalesce("length", F.lit(1))
+    return (
+        hosts.join(longest, "host", "left")
+        .withColumn("suffix", last(length)).withColumn("domain", last(F.least(length + 1, F.size(labels)))).drop("length")
+    )
+
+
 def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, bool]]) -> Column:
     """``rule`` (host and path) and ``allowed`` of the longest rule that fits, else NULL; rules are a short list."""
     fits = [
@@ -86,22 +113,23 @@ def reputation(hosts: DataFrame) -> DataFrame:
         rows = rows.drop("mean").join(posterior.select(level, (F.col("a") / (F.col("a") + F.col("b"))).alias("mean")), level)
 
 
-def judge(pages: DataFrame, rules: Sequence[tuple[str, str, bool]] = RULES, least: float = 0.5, deviations: float = 1.645) -> DataFrame:
+def judge(
+    pages: DataFrame, rules: Sequence[tuple[str, str, bool]] = RULES, least: float = 0.5, deviations: float = 1.645,
+    suffixes: DataFrame | None = None,
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``host_bound`` to pages with a ``url``.
 
     ``rule`` is the longest that fits, NULL without one. ``verdict`` is the
     rule's, else ``block`` where the host's upper bound (posterior mean plus
     ``deviations`` standard deviations) lies below ``least``, else ``allow``.
+    Hosts are grouped by :func:`with_domains`, which takes the public ``suffixes``.
     A URL that is NULL or has no ``://`` has an empty host like any other host.
     Columns of these names are replaced; repeated pages are judged alike.
     """
     parts = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     ruled = parts.withColumn("_fit", fitting_rule(F.col("host"), F.col("path"), rules))
     count = lambda allowed: F.count(F.when(F.col("_fit.allowed") == allowed, 1))
-    hosts = (
-        ruled.groupBy("host").agg(count(True).alias("good"), count(False).alias("bad"))
-        .withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", suffix_of(F.col("domain"))).checkpoint()
-    )
+    hosts = with_domains(ruled.groupBy("host").agg(count(True).alias("good"), count(False).alias("bad")), suffixes).checkpoint()
     a, b = F.col("a"), F.col("b")
     upper = a / (a + b) + deviations * F.sqrt(a * b / (a + b + 1)) / (a + b)
     bounds = reputation(hosts).select("host", F.least(upper, F.lit(1.0)).alias("host_bound"))

@@ -54,6 +54,38 @@ def test_url_rules_and_reputation(spark):
     assert got[len(urls) - 1][2:] == (None, "block")
 
 
+def test_public_suffixes_group_hosts(spark):
+    suffixes = spark.createDataFrame([(x,) for x in ("jp", "or.jp", "*.ck", "!www.ck", "UK", "co.uk", "co.uk", None)], "suffix string")
+    want = {
+        "a.b.or.jp": ("b.or.jp", "or.jp"), "x.jp": ("x.jp", "jp"), "or.jp": ("or.jp", "or.jp"), "a.b.c.ck": ("b.c.ck", "c.ck"), "w.www.ck": ("www.ck", "ck"),
+        "ck": ("ck", "ck"), "deep.shop.co.uk": ("shop.co.uk", "co.uk"), "a.b.unlisted": ("b.unlisted", "unlisted"), "": ("", ""), "localhost": ("localhost", "localhost"),
+    }
+    hosts = spark.createDataFrame([(h, 1) for h in want], "host string, good int")
+    got = {r["host"]: (r["domain"], r["suffix"]) for r in url_filter.with_domains(hosts, suffixes).collect()}
+    assert got == want
+    short = {r["host"]: (r["domain"], r["suffix"]) for r in url_filter.with_domains(hosts).collect()}
+    assert all(short[h] == want[h] for h in ("a.b.or.jp", "x.jp", "deep.shop.co.uk", "a.b.unlisted", "", "localhost"))
+
+
+def test_reputation_equals_plain_python(spark):
+    draw = np.random.default_rng(4)
+    rows = [(f"h{i}.d{i // 3}.{'xyz'[i // 20]}", f"d{i // 3}.{'xyz'[i // 20]}", "xyz"[i // 20], int(draw.integers(0, 9)), int(draw.integers(0, 9) * (i % 3))) for i in range(60)]
+    mean, posterior = (sum(r[3] for r in rows) + 1) / (sum(r[3] + r[4] for r in rows) + 2), {}
+    prior = {r[0]: mean for r in rows}
+    for level in (2, 1, 0):
+        groups = {}
+        for r in rows:
+            good, bad, _ = groups.get(r[level], (0, 0, 0))
+            groups[r[level]] = good + r[3], bad + r[4], prior[r[0]]
+        beyond = sum((g - (g + b) * p) ** 2 - (g + b) * p * (1 - p) for g, b, p in groups.values())
+        within = beyond / sum((g + b) * (g + b - 1) * p * (1 - p) for g, b, p in groups.values())
+        strength = min(max(1 / within - 1, 1), 1000) if within > 0 else 1000
+        posterior = {name: (p * strength + g, (1 - p) * strength + b) for name, (g, b, p) in groups.items()}
+        prior = {r[0]: posterior[r[level]][0] / sum(posterior[r[level]]) for r in rows}
+    got = url_filter.reputation(spark.createDataFrame(rows, "host string, domain string, suffix string, good long, bad long")).collect()
+    assert len(got) == 60 and all(np.allclose((r["a"], r["b"]), posterior[r["host"]]) for r in got)
+
+
 def test_nearest_vectors_equal_a_full_sort(spark):
     draw = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in draw.normal(size=8)]) for i in range(300)]
