@@ -27,15 +27,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near copies, the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` are told apart by their text, and one stays only
-    where its group has no row with an id. Texts that are NULL or have no words
-    are no copies, but repeated rows are.
+    Documents without a ``doc_id`` all stay, copies included. Texts that are NULL
+    or have no words are no copies; repeated rows are.
     """
-    by_text = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)  # above all given ids
-    named = docs.withColumn("name", F.coalesce("doc_id", by_text))
-    found = set_join.near_copies(named.select(F.col("name").alias("doc_id"), "text"))
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("name")).distinct()
-    return named.join(kept, "name", "left_semi").dropDuplicates(["name", "text"]).select(*COLUMNS)
+    kept = set_join.near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.unionByName(docs.where("doc_id is null")).select(*COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
