@@ -1,9 +1,9 @@
 """Exact nearest vectors by inner product, with a vector-approximation file.
 
-Every component is also known by the cell of a grid that it lies in. The cells
-alone bound each inner product from both sides. Exact vectors are read in the
-order of those bounds, until no unread one can enter the k best. Queries and
-candidates meet in blocks of bounded size.
+Every component is also known by the cell of a grid that it lies in, in one
+byte. The cells alone bound each inner product from both sides. Queries and
+cells meet in blocks of bounded size, and exact vectors are read only as far
+down the order of those bounds as one can still enter the k best.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CELL_BITS = 3
 QUERY_ROWS, ROWS = 4096, 16384
 SLICE = 128
 
@@ -26,25 +25,52 @@ def whole_numbers(vector: Column, scale: int = 256) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
-def best_in_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-    """For each query the numbers and scores of its ``k`` best vectors, ties to the smaller id."""
-    cells = vectors >> CELL_BITS
-    middle = (cells << CELL_BITS) + (2**CELL_BITS - 1) / 2
+def grid(low: int, high: int) -> tuple[int, int]:
+    """Bits that a cell leaves out, and the number of the cell in the middle, so that at most 256 cells reach from ``low`` to ``high``."""
+    bits = 0
+    while (high >> bits) - (low >> bits) > 255:
+        bits += 1
+    return bits, (low >> bits) + 128
+
+
+def within_reach(queries: np.ndarray, cells: np.ndarray, bits: int, middle: int, k: int):
+    """Pairs of a query and a row of cells that can be among the query's ``k`` best, with bounds of twice their product."""
+    centre = 2.0 * ((cells.astype(np.int64) + middle) << bits) + (2**bits - 1)
     for first in range(0, len(queries), SLICE):
-        some = queries[first : first + SLICE]
-        about = some @ middle.T
-        reach = np.abs(some).sum(axis=1) * (2**CELL_BITS - 1) / 2 + np.abs(about).max(axis=1, initial=0) * 1e-9
-        for query, estimate, slack in zip(some, about, reach, strict=True):
-            n = 4 * k
-            while True:
-                near = np.argpartition(-estimate, n)[: n + 1] if n < len(ids) else np.arange(len(ids))
-                unread = estimate[near].min() if n < len(ids) else -np.inf
-                scores = vectors[near] @ query
-                best = np.lexsort((ids[near], -scores))[:k]
-                if len(near) == len(ids) or unread + slack < scores[best[-1]]:
-                    break
-                n *= 4
-            yield near[best], scores[best]
+        some = queries[first : first + SLICE].astype(float)
+        about = some @ centre.T
+        # The last term covers rounding in sums beyond 2**53.
+        reach = np.abs(some).sum(axis=1) * (2**bits - 1) + np.abs(about).max(axis=1) * 1e-9
+        last = max(len(cells) - k, 0)
+        kth = np.partition(about, last, axis=1)[:, last]
+        query, row = np.nonzero(about >= (kth - 2 * reach)[:, None])
+        yield first + query, row, about[query, row] - reach[query], about[query, row] + reach[query]
+
+
+def _open_pairs(queries: DataFrame, vectors: DataFrame, bits: int, middle: int, blocks: tuple[int, int], k: int) -> DataFrame:
+    """``query`` and ``row`` of all pairs that the cells leave open."""
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    block = lambda n: F.pmod("row", F.lit(n)).cast("int")
+    cells = F.transform("vector", lambda x: (F.shiftright(x.cast("long"), bits) - middle).cast("byte"))
+    left = queries.select("width", "row", "vector", block(blocks[0]).alias("query_block"), every(blocks[1]).alias("block"))
+    right = vectors.select("width", "row", cells.alias("cells"), every(blocks[0]).alias("query_block"), block(blocks[1]).alias("block"))
+
+    def search(asked: pa.Table, known: pa.Table) -> pa.Table:
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0))]
+        if asked.num_rows and known.num_rows:
+            as_rows = lambda column: np.asarray(column.combine_chunks().flatten()).reshape(len(column), -1)
+            found += within_reach(as_rows(asked["vector"]), as_rows(known["cells"]), bits, middle, k)
+        query, row, low, high = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pa.table({"query": np.asarray(asked["row"])[query], "row": np.asarray(known["row"])[row], "low": low, "high": high})
+
+    key = ["width", "query_block", "block"]
+    pairs = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(
+        lambda a, b: search(a, b), "query long, row long, low double, high double"
+    )
+    query = Window.partitionBy("query")
+    ranked = pairs.withColumn("place", F.row_number().over(query.orderBy(F.desc("low"))))
+    certain = F.min(F.when(F.col("place") <= k, F.col("low"))).over(query)
+    return ranked.withColumn("certain", certain).where("high >= certain").select("query", "row").distinct()
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -53,41 +79,30 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers, and
     every query is also a row of ``vectors``, which it doesn't find; equal rows
     find one another. NULL vectors take no part, and vectors of different length
-    don't meet. Ties go to the smaller ``vec_id``, NULL last.
+    don't meet. Ties go to the smaller ``vec_id``, NULL last. Scores must fit 64 bits.
     """
     usable = F.col("vector").isNotNull() & (F.size("vector") > 0)
-    vectors = vectors.where(usable).select("vec_id", "vector", F.size("vector").alias("width"))
-    queries = queries.where(usable).groupBy("vec_id", "vector").agg(F.count("*").alias("copies")).withColumn("width", F.size("vector"))
-    query_blocks, blocks = max(1, math.ceil(queries.count() / QUERY_ROWS)), max(1, math.ceil(vectors.count() / ROWS))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    block = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")
-    left = queries.withColumn("query_block", block(query_blocks)).withColumn("block", every(blocks))
-    right = vectors.withColumn("block", block(blocks)).withColumn("query_block", every(query_blocks))
-
-    def search(asked: pa.Table, known: pa.Table) -> pa.Table:
-        n, columns = asked.num_rows, {"query_id": [], "number": [], "copies": [], "self": [], "vec_id": [], "score": []}
-        if n and known.num_rows:
-            as_rows = lambda t: np.asarray(t["vector"].combine_chunks().flatten()).reshape(t.num_rows, -1)
-            wanted, there = as_rows(asked), as_rows(known)
-            ids = np.asarray(known["vec_id"].fill_null(np.iinfo(np.int64).max))
-            found = list(best_in_block(wanted, there, ids, k + 1))
-            row = np.repeat(np.arange(n), [len(f[0]) for f in found])
-            columns = {
-                "query_id": asked["vec_id"].take(row), "number": asked["number"].take(row), "copies": asked["copies"].take(row),
-                "self": (wanted * wanted).sum(axis=1)[row], "vec_id": known["vec_id"].take(np.concatenate([f[0] for f in found])),
-                "score": np.concatenate([f[1] for f in found]),
-            }
-        return pa.table({name: pa.chunked_array([pa.array(c, pa.int64())]) if not isinstance(c, pa.ChunkedArray) else c for name, c in columns.items()})
-
-    key = ["width", "query_block", "block"]
-    found = (
-        left.withColumn("number", F.xxhash64("vector")).groupBy(*key).cogroup(right.groupBy(*key))
-        .applyInArrow(lambda a, b: search(a, b), "query_id long, number long, copies long, self long, vec_id long, score long")
+    vectors, queries = vectors.where(usable).select("vec_id", "vector"), queries.where(usable).select("vec_id", "vector")
+    rows, low, high = vectors.agg(F.count("*"), F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
+    low, high = low or 0, high or 0
+    whole = next(name for name, size in (("smallint", 15), ("int", 31), ("bigint", 63)) if -(2**size) <= low and high < 2**size)
+    # Rows that are equal in both columns have the same number.
+    numbered = lambda df: df.select(
+        "vec_id", F.xxhash64("vec_id", "vector").alias("row"), F.size("vector").alias("width"), F.col("vector").cast(f"array<{whole}>").alias("vector")
     )
-    query = Window.partitionBy("query_id", "number")
-    itself = (F.col("vec_id") == F.col("query_id")) & (F.col("score") == F.col("self"))
-    best = found.withColumn("place", F.row_number().over(query.orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))).where(F.col("place") <= k + 1)
-    own = F.coalesce(F.min(F.when(itself, F.col("place"))).over(query), F.lit(k + 1))
+    vectors = numbered(vectors)
+    asked = numbered(queries).groupBy("vec_id", "row", "width", "vector").agg(F.count("*").alias("copies"))
+    blocks = max(1, math.ceil(queries.count() / QUERY_ROWS)), max(1, math.ceil(rows / ROWS))
+    pairs = _open_pairs(asked, vectors, *grid(low, high), blocks, k + 1)
+
+    products = F.zip_with("vector", "asked", lambda x, y: x.cast("long") * y)
+    scored = pairs.join(vectors.select("row", "vec_id", "vector"), "row").join(
+        asked.select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), "copies"), "query"
+    ).select("query", "query_id", "copies", "row", "vec_id", F.aggregate(products, F.lit(0).cast("long"), lambda a, b: a + b).alias("score"))
+    query = Window.partitionBy("query")
+    order = query.orderBy(F.desc("score"), F.asc_nulls_last("vec_id"))
+    best = scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
+    own = F.coalesce(F.min(F.when(F.col("row") == F.col("query"), F.col("place"))).over(query), F.lit(k + 1))
     return (
         best.withColumn("own", own).where("place <> own")
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))

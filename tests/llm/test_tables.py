@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -101,6 +102,21 @@ def test_nearest_vectors_equal_a_full_sort(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("largest", [100, 5_000, 10**6, 10**8])
+def test_cells_leave_few_rows_open_and_lose_none(largest):
+    draw = np.random.default_rng(largest)
+    vectors = draw.integers(-largest, largest, (2000, 16), endpoint=True)
+    bits, middle = vector_search.grid(-largest, largest)
+    cells = ((vectors >> bits) - middle).astype(np.int8)
+    scores, opened = 2 * vectors[:200] @ vectors.T, set()
+    for query, row, low, high in vector_search.within_reach(vectors[:200], cells, bits, middle, 5):
+        assert (low <= scores[query, row]).all() and (scores[query, row] <= high).all()
+        opened |= set(zip(query.tolist(), row.tolist()))
+    best = np.argsort(-scores, axis=1)[:, :5]
+    assert opened >= {(q, r) for q in range(200) for r in best[q].tolist()}
+    assert len(opened) < 2 * best.size
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, good boolean")
