@@ -33,6 +33,16 @@ def grid(low: int, high: int) -> tuple[int, int]:
     return bits, (low >> bits) + 128
 
 
+def _first_of_equal(table: pa.Table, k: int) -> pa.Table:
+    """At most ``k`` rows of each vector, those with the smallest ids: of equal scores no others can be found."""
+    ids = table["vec_id"]
+    order = np.lexsort((np.asarray(ids.fill_null(0)), np.asarray(ids.is_null()), np.asarray(table["same"])))
+    same = np.asarray(table["same"])[order]
+    starts = np.flatnonzero(np.diff(same, prepend=same[0] ^ 1))
+    place = np.arange(len(same)) - np.repeat(starts, np.diff(starts, append=len(same)))
+    return table.take(order[place < k])
+
+
 def within_reach(queries: np.ndarray, cells: np.ndarray, bits: int, middle: int, k: int):
     """Pairs of a query and a row of cells that can be among the query's ``k`` best, with bounds of twice their product."""
     centre = 2.0 * ((cells.astype(np.int64) + middle) << bits) + (2**bits - 1)
@@ -47,17 +57,21 @@ def within_reach(queries: np.ndarray, cells: np.ndarray, bits: int, middle: int,
         yield first + query, row, about[query, row] - reach[query], about[query, row] + reach[query]
 
 
-def _open_pairs(queries: DataFrame, vectors: DataFrame, bits: int, middle: int, blocks: tuple[int, int], k: int) -> DataFrame:
+def open_pairs(queries: DataFrame, vectors: DataFrame, bits: int, middle: int, blocks: tuple[int, int], k: int) -> DataFrame:
     """``query`` and ``row`` of all pairs that the cells leave open."""
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     block = lambda n: F.pmod("row", F.lit(n)).cast("int")
     cells = F.transform("vector", lambda x: (F.shiftright(x.cast("long"), bits) - middle).cast("byte"))
     left = queries.select("width", "row", "vector", block(blocks[0]).alias("query_block"), every(blocks[1]).alias("block"))
-    right = vectors.select("width", "row", cells.alias("cells"), every(blocks[0]).alias("query_block"), block(blocks[1]).alias("block"))
+    right = vectors.select(
+        "width", "row", "vec_id", F.xxhash64("vector").alias("same"), cells.alias("cells"),
+        every(blocks[0]).alias("query_block"), block(blocks[1]).alias("block"),
+    )
 
     def search(asked: pa.Table, known: pa.Table) -> pa.Table:
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0))]
         if asked.num_rows and known.num_rows:
+            known = _first_of_equal(known, k)
             as_rows = lambda column: np.asarray(column.combine_chunks().flatten()).reshape(len(column), -1)
             found += within_reach(as_rows(asked["vector"]), as_rows(known["cells"]), bits, middle, k)
         query, row, low, high = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -93,7 +107,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     vectors = numbered(vectors)
     asked = numbered(queries).groupBy("vec_id", "row", "width", "vector").agg(F.count("*").alias("copies"))
     blocks = max(1, math.ceil(queries.count() / QUERY_ROWS)), max(1, math.ceil(rows / ROWS))
-    pairs = _open_pairs(asked, vectors, *grid(low, high), blocks, k + 1)
+    pairs = open_pairs(asked, vectors, *grid(low, high), blocks, k + 1)
 
     products = F.zip_with("vector", "asked", lambda x, y: x.cast("long") * y)
     scored = pairs.join(vectors.select("row", "vec_id", "vector"), "row").join(

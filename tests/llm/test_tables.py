@@ -102,6 +102,20 @@ def test_nearest_vectors_equal_a_full_sort(spark):
     assert got == want
 
 
+def test_one_very_common_vector(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.integers(-256, 256, (600, 8))
+    vectors[::3] = vectors[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    queries = df.where("vec_id % 50 = 0").select("vec_id", "vector", F.xxhash64("vec_id", "vector").alias("row"), F.lit(8).alias("width"))
+    every = df.select("vec_id", "vector", F.xxhash64("vec_id", "vector").alias("row"), F.lit(8).alias("width"))
+    assert vector_search.open_pairs(queries, every, *vector_search.grid(-256, 255), (1, 1), 6).count() < 12 * 12
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in vector_search.nearest(df.where("vec_id % 50 = 0"), df, 5).collect()}
+    for q in range(0, 600, 50):
+        best = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:5]
+        assert [got[q, rank] for rank in range(1, 6)] == [(i, -score) for score, i in best]
+
+
 @pytest.mark.parametrize("largest", [100, 5_000, 10**6, 10**8])
 def test_cells_leave_few_rows_open_and_lose_none(largest):
     draw = np.random.default_rng(largest)
