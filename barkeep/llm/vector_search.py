@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 QUERY_ROWS, ROWS = 4096, 16384
 SLICE = 128
+OPEN_ROWS = 64  # that cells may leave open to a query in a block, beyond the k best
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
@@ -33,16 +34,6 @@ def grid(low: int, high: int) -> tuple[int, int]:
     return bits, (low >> bits) + 128
 
 
-def _first_of_equal(table: pa.Table, k: int) -> pa.Table:
-    """At most ``k`` rows of each vector, those with the smallest ids: of equal scores no others can be found."""
-    ids = table["vec_id"]
-    order = np.lexsort((np.asarray(ids.fill_null(0)), np.asarray(ids.is_null()), np.asarray(table["same"])))
-    same = np.asarray(table["same"])[order]
-    starts = np.flatnonzero(np.diff(same, prepend=same[0] ^ 1))
-    place = np.arange(len(same)) - np.repeat(starts, np.diff(starts, append=len(same)))
-    return table.take(order[place < k])
-
-
 def within_reach(queries: np.ndarray, cells: np.ndarray, bits: int, middle: int, k: int):
     """Pairs of a query and a row of cells that can be among the query's ``k`` best, with bounds of twice their product."""
     centre = 2.0 * ((cells.astype(np.int64) + middle) << bits) + (2**bits - 1)
@@ -57,32 +48,72 @@ def within_reach(queries: np.ndarray, cells: np.ndarray, bits: int, middle: int,
         yield first + query, row, about[query, row] - reach[query], about[query, row] + reach[query]
 
 
+def best_of(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
+    """Pairs of a query and a row among its ``k`` best, ties to the smaller id, with twice their product as both bounds."""
+    for query, rows, low, _ in _by_query(within_reach(queries, vectors, 0, 0, k)):
+        best = np.lexsort((ids[rows], -low))[:k]
+        yield np.full(len(best), query), rows[best], low[best], low[best]
+
+
+def _by_query(found):
+    for query, row, low, high in found:
+        starts = np.flatnonzero(np.diff(query, prepend=-1))
+        for first, last in zip(starts, [*starts[1:], len(query)], strict=True):
+            yield query[first], row[first:last], low[first:last], high[first:last]
+
+
 def open_pairs(queries: DataFrame, vectors: DataFrame, bits: int, middle: int, blocks: tuple[int, int], k: int) -> DataFrame:
-    """``query`` and ``row`` of all pairs that the cells leave open."""
+    """``query`` and ``row`` of all pairs that the cells leave open.
+
+    Where they leave very many rows of a block open to a query, as among near
+    copies of one vector, the exact vectors of that block tell its best rows.
+    """
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     block = lambda n: F.pmod("row", F.lit(n)).cast("int")
     cells = F.transform("vector", lambda x: (F.shiftright(x.cast("long"), bits) - middle).cast("byte"))
+    key = ["width", "query_block", "block"]
     left = queries.select("width", "row", "vector", block(blocks[0]).alias("query_block"), every(blocks[1]).alias("block"))
-    right = vectors.select(
-        "width", "row", "vec_id", F.xxhash64("vector").alias("same"), cells.alias("cells"),
-        every(blocks[0]).alias("query_block"), block(blocks[1]).alias("block"),
-    )
+    right = vectors.select("width", "row", "vec_id", "vector", every(blocks[0]).alias("query_block"), block(blocks[1]).alias("block"))
+    as_rows = lambda column: np.asarray(column.combine_chunks().flatten()).reshape(len(column), -1)
 
-    def search(asked: pa.Table, known: pa.Table) -> pa.Table:
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0))]
-        if asked.num_rows and known.num_rows:
-            known = _first_of_equal(known, k)
-            as_rows = lambda column: np.asarray(column.combine_chunks().flatten()).reshape(len(column), -1)
-            found += within_reach(as_rows(asked["vector"]), as_rows(known["cells"]), bits, middle, k)
+    def pairs(asked: pa.Table, known: pa.Table, found: list) -> pa.Table:
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0)), *found]
         query, row, low, high = (np.concatenate(x) for x in zip(*found, strict=True))
-        return pa.table({"query": np.asarray(asked["row"])[query], "row": np.asarray(known["row"])[row], "low": low, "high": high})
-
-    key = ["width", "query_block", "block"]
-    pairs = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(
-        lambda a, b: search(a, b), "query long, row long, low double, high double"
-    )
+        crowded = np.bincount(query, minlength=asked.num_rows) > OPEN_ROWS + k
+        few, many = ~crowded[query], np.flatnonzero(crowded)
+        table = pa.table({"query": np.asarray(asked["row"])[query[few]], "row": np.asarray(known["row"])[row[few]], "low": low[few], "high": high[few]})
+        left_out = pa.table({"query": np.asarray(asked["row"])[many]})
+        table = pa.concat_tables([table, left_out], promote_options="default")
+        for name in key:
+            value = asked[name][0].as_py() if asked.num_rows else None
+            table = table.append_column(name, pa.array([value] * table.num_rows, pa.int32()))
+        return table
+
+    def by_cells(asked: pa.Table, known: pa.Table) -> pa.Table:
+        both = asked.num_rows and known.num_rows
+        return pairs(asked, known, list(within_reach(as_rows(asked["vector"]), as_rows(known["cells"]), bits, middle, k)) if both else [])
+
+    def by_vectors(asked: pa.Table, known: pa.Table) -> pa.Table:
+        if not asked.num_rows:
+            return pairs(asked, known, [])
+        ids = np.asarray(known["vec_id"].fill_null(np.iinfo(np.int64).max))
+        return pairs(asked, known, list(best_of(as_rows(asked["vector"]), as_rows(known["vector"]), ids, k)))
+
+    schema = "query long, row long, low double, high double, width int, query_block int, block int"
+    found = left.groupBy(*key).cogroup(right.select("row", cells.alias("cells"), *key).groupBy(*key)).applyInArrow(
+        lambda a, b: by_cells(a, b), schema
+    ).checkpoint()
+    crowded = found.where("row is null").select(F.col("query").alias("row"), *key)
+    # New names for the same columns tell them from those of the other side.
+    asked_again = left.join(crowded, ["row", *key], "left_semi").select(*[F.col(c).alias(c) for c in left.columns])
+    again = asked_again.groupBy(*key).cogroup(
+        right.join(crowded.select(*key).distinct(), key, "left_semi").groupBy(*key)
+    ).applyInArrow(lambda a, b: by_vectors(a, b), schema)
+    found = found.where("row is not null")
+    if not crowded.isEmpty():
+        found = found.unionByName(again)
     query = Window.partitionBy("query")
-    ranked = pairs.withColumn("place", F.row_number().over(query.orderBy(F.desc("low"))))
+    ranked = found.withColumn("place", F.row_number().over(query.orderBy(F.desc("low"))))
     certain = F.min(F.when(F.col("place") <= k, F.col("low"))).over(query)
     return ranked.withColumn("certain", certain).where("high >= certain").select("query", "row").distinct()
 

@@ -106,6 +106,8 @@ def test_one_very_common_vector(spark):
     draw = np.random.default_rng(5)
     vectors = draw.integers(-256, 256, (600, 8))
     vectors[::3] = vectors[0]
+    vectors[::6, 0] ^= 1  # near copies lie in the same cells
+    vectors[50] = 0  # has the same product with all
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
     queries = df.where("vec_id % 50 = 0").select("vec_id", "vector", F.xxhash64("vec_id", "vector").alias("row"), F.lit(8).alias("width"))
     every = df.select("vec_id", "vector", F.xxhash64("vec_id", "vector").alias("row"), F.lit(8).alias("width"))
