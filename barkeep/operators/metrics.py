@@ -178,8 +178,8 @@ BAR_METRIC_COLUMNS = [
 ]
 
 
-def bar_metrics_wide(core: DataFrame) -> DataFrame:
-    """Every per-bar metric and quality flag in one row per core bar.
+def bar_metrics_wide(core: DataFrame, *carried: str) -> DataFrame:
+    """Every per-bar metric and quality flag in one row per core bar, after them the ``carried`` columns of ``core``.
 
     One exchange on ``symbol`` and one sort serve all window expressions; the
     volatility is a second window over the first one's output on the same
@@ -191,7 +191,7 @@ def bar_metrics_wide(core: DataFrame) -> DataFrame:
         moving_average_expr(20).alias("moving_20d_average"),
         moving_average_expr(50).alias("moving_50d_average"),
         momentum_expr(MOMENTUM_ROWS).alias("momentum_20d"),
-        *validity_flag_exprs(),
+        *validity_flag_exprs(), *carried,
     )
     second = first.select(
         "*",
@@ -202,4 +202,4 @@ def bar_metrics_wide(core: DataFrame) -> DataFrame:
     third = second.withColumn(
         "rolling_20d_volatility", F.stddev_samp("log_return").over(trailing(VOLATILITY_ROWS))
     )
-    return third.select(*BAR_METRIC_COLUMNS)
+    return third.select(*BAR_METRIC_COLUMNS, *carried)

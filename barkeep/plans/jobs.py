@@ -19,6 +19,7 @@ from barkeep.plans.reports import RUN_TIME
 from barkeep.session import work_folder
 from barkeep.sources.store import PriceStore
 from barkeep.sources.tables import TableFolder
+from barkeep.streaming import bar_metrics
 from barkeep.streaming import jobs as streams
 
 SCOPED_SOURCE = "harbor_data"
@@ -190,3 +191,8 @@ def stream_batch_run_state(spark: SparkSession, root: str) -> DataFrame:
     return streams.read_batch_state(store)
 
 
+def stream_bar_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the folder's core bars into a table of per-bar metrics; all its rows."""
+    store = PriceStore(spark, work_folder(spark, "stream-metrics"))
+    bar_metrics.stream_bar_metrics(store, root, f"{store.root}/_checkpoints/metrics", pattern="price_core*.parquet")
+    return bar_metrics.read_streamed_metrics(store)
