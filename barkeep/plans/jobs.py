@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkeep.plans import config as config_plan
-from barkeep.plans import daily, ingest, merge, metric_store, recovery, views, withdrawal
+from barkeep.plans import daily, distributions, ingest, merge, metric_store, recovery, views, withdrawal
 from barkeep.plans.reports import RUN_TIME
 from barkeep.session import work_folder
 from barkeep.sources.store import PriceStore
@@ -196,3 +196,10 @@ def stream_bar_metrics(spark: SparkSession, root: str) -> DataFrame:
     store = PriceStore(spark, work_folder(spark, "stream-metrics"))
     bar_metrics.stream_bar_metrics(store, root, f"{store.root}/_checkpoints/metrics", pattern="price_core*.parquet")
     return bar_metrics.read_streamed_metrics(store)
+
+
+def return_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Store metrics and monthly return sketches; the quantiles of every symbol and of the market over all months."""
+    store = _store(spark, root, "distributions", ("price_core",))
+    distributions.update_sketches(store)
+    return distributions.return_distributions(store)
