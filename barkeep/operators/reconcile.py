@@ -54,6 +54,27 @@ def rank_by_config(staging: DataFrame, config: DataFrame) -> DataFrame:
     )
 
 
+def rank_by_past_config(staging: DataFrame, history: DataFrame) -> DataFrame:
+    """Staging rows with the ``source_priority`` that their source had when they came; NULL when it was no candidate then.
+
+    ``history`` has every configuration loaded so far: its sources, each with
+    ``valid_from`` and the ``version`` of the load. A load holds until the next
+    one and replaces it whole, so a source that it lacks is no candidate; of
+    loads with the same ``valid_from`` the highest version holds. Before the
+    first load there are no candidates, and rows without a stamp are none.
+    """
+    in_time = Window.orderBy("valid_from", "version")  # one row for each load
+    loads = history.select("valid_from", "version").distinct().withColumn("valid_to", F.lead("valid_from").over(in_time))
+    valid = history.where("is_active").join(loads, ["valid_from", "version"]).select(
+        F.col("source").alias("_source"), F.col("priority").alias("source_priority"), "valid_from", "valid_to"
+    )
+    stamp = F.col("ingested_at")
+    then = (stamp >= F.col("valid_from")) & (F.col("valid_to").isNull() | (stamp < F.col("valid_to")))
+    return staging.join(broadcast_if_small(valid), (F.col("source") == F.col("_source")) & then, "left").select(
+        *staging.columns, "source_priority"
+    )
+
+
 def rank_fixed(staging: DataFrame, preferred: str = DEFAULT_PREFERRED_SOURCE) -> DataFrame:
     """Staging rows ranked 1 for the preferred source and 2 for every other source."""
     return staging.withColumn("source_priority", _fixed_rank(F.col("source"), preferred))
@@ -129,6 +150,11 @@ def best_staging_rows(staging: DataFrame, config: DataFrame) -> DataFrame:
     return best_rows(active_source_rows(staging, config))
 
 
+def best_rows_by_past_config(staging: DataFrame, history: DataFrame) -> DataFrame:
+    """One winning staged row per key, each row ranked by the configuration of the time at which it came."""
+    return best_rows(rank_by_past_config(staging, history).where(F.col("source_priority").isNotNull()))
+
+
 def key_summary(ranked: DataFrame, in_scope: Column | None = None) -> DataFrame:
     """Per key: every staged row counted, candidates in scope counted, and the best candidate.
 
