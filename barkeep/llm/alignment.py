@@ -8,7 +8,8 @@ incidence with groups count what each group links.
 
 Documents are handled in parts of a few megabytes. A part lists its distinct id
 pairs once; Spark adds up in how many documents each pair is linked and takes
-the sums back to the parts. No task ever holds the pairs of the corpus.
+the sums back to the parts. No task ever holds the pairs of the corpus, and a
+part is stored in pieces, so that no row is large.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from barkeep.session import work_folder
 PIECES = "piece_bpe_32k.model"
 PRODUCT_BYTES = 1 << 18  # texts whose links are worked out in one product
 PART_BYTES = 1 << 22  # texts whose id pairs are listed together
+ROW_GROUP_BYTES = 1 << 24
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_group_links"]
 
 
@@ -162,38 +164,44 @@ def _pieces(texts: pa.Array, limit: int) -> Iterator[tuple[int, list[str]]]:
 
 
 def _linked_parts(documents: DataFrame, folder: str, digest: bool) -> DataFrame:
-    """One row a part: the results of its documents so far, its distinct id pairs, and which of them each document links."""
+    """One row a piece of a part: the results of its documents so far, and which of the part's distinct id pairs each links.
+
+    The part's pairs themselves stand in the first of its rows.
+    """
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = ", ".join([
         "part long", f"doc_id array<{kind}>", *[f"{c} array<bigint>" for c in COUNTS], "groups array<string>",
-        "n_pairs array<int>", "pair_at array<int>", "times array<int>", "pairs array<bigint>", "pair_documents array<int>",
+        "n_pairs array<int>", "pair_at binary", "times binary", "pairs array<bigint>", "pair_documents array<int>",
     ])
+    names = ["part", "doc_id", *COUNTS, "groups", "n_pairs", "pair_at", "times", "pairs", "pair_documents"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, part = Aligner(folder, digest), TaskContext.get().partitionId() << 33
         held, size = [], 0
 
-        def close() -> pa.RecordBatch:
-            ids, results, texts, pairs, times = zip(*held)
-            counts = np.concatenate([np.bincount(t, minlength=len(i)) for i, t in zip(ids, texts)])
-            distinct, pair_at, uses = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
-            joined = {c: np.concatenate([r[c] for r in results]) for c in COUNTS}
-            row = [
-                pa.concat_arrays(ids), *[pa.array(joined[c], pa.int64()) for c in COUNTS], pa.array([g for r in results for g in r["groups"]], pa.string()),
-                *[pa.array(x.astype(np.int32)) for x in (counts, pair_at, np.concatenate(times))], pa.array(distinct), pa.array(uses.astype(np.int32)),
-            ]
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column) for column in row]
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *lists], ["part", "doc_id", *COUNTS, "groups", "n_pairs", "pair_at", "times", "pairs", "pair_documents"])
+        def close() -> Iterator[pa.RecordBatch]:
+            distinct, pair_at, uses = np.unique(np.concatenate([pairs for *_, pairs, _ in held]), return_inverse=True, return_counts=True)
+            end = 0
+            for number, (ids, results, texts, pairs, times) in enumerate(held):
+                start, end = end, end + len(pairs)
+                lists = [
+                    ids, *[pa.array(results[c], pa.int64()) for c in COUNTS], pa.array(results["groups"], pa.string()),
+                    pa.array(np.bincount(texts, minlength=len(ids)).astype(np.int32)),
+                ]
+                numbers = [pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (pair_at[start:end], times)]
+                listed = [pa.array(x if number == 0 else x[:0]) for x in (distinct, uses.astype(np.int32))]
+                one = lambda column: pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *map(one, lists), *numbers, *map(one, listed)], names)
 
         for batch in batches:
             for first, texts in _pieces(batch["text"], PRODUCT_BYTES):
                 held.append((batch["doc_id"].slice(first, len(texts)), *aligner.align(texts)))
                 size += sum(map(len, texts))
                 if size >= PART_BYTES:
-                    yield close()
+                    yield from close()
                     part, held, size = part + 1, [], 0
         if held:
-            yield close()
+            yield from close()
 
     return documents.select("doc_id", "text").mapInArrow(link, schema)
 
@@ -214,29 +222,26 @@ def align(documents: DataFrame, folder: str | None = None, digest: bool = False)
     repeated or NULL ids each count as a document; other columns are left out.
     """
     spark, path = documents.sparkSession, work_folder(documents.sparkSession, "alignment")
-    _linked_parts(documents, vocabulary_folder(folder), digest).write.parquet(path)
+    # Readers take a row group's wide rows at once, so groups are small.
+    _linked_parts(documents, vocabulary_folder(folder), digest).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     parts = spark.read.parquet(path)
     listed = parts.select("part", F.posexplode(F.arrays_zip("pairs", "pair_documents")).alias("at", "entry")).select("part", "at", "entry.*")
     # One id has at most as many partners as the other vocabulary has ids, so its window is bounded.
     partners = Window.partitionBy(F.shiftright("pairs", 16))
     known = listed.groupBy("pairs").agg(F.sum("pair_documents").alias("n")).withColumn("best", F.col("n") == F.max("n").over(partners))
-    found = listed.select("part", "at", "pairs").join(known, "pairs").groupBy("part").agg(F.array_sort(F.collect_list(F.struct("at", "n", "best"))).alias("known"))
-    rest = parts.drop("pairs", "pair_documents").join(found, "part", "left").select("*", "known.n", "known.best").drop("known")
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                part = {name: batch[name][row].values for name in batch.schema.names if name != "part"}
-                array = lambda name: np.zeros(0, np.int64) if part[name] is None else part[name].to_numpy(zero_copy_only=False)
-                document = np.repeat(np.arange(len(part["doc_id"])), array("n_pairs"))
-                at, times = array("pair_at"), array("times")
-                sums = [np.bincount(document, times * value, len(part["doc_id"])) if len(at) else np.zeros(len(part["doc_id"]))
-                        for value in ((array("best")[at], array("n")[at]) if len(at) else (0, 0))]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], *[part[c] for c in COUNTS], *[pa.array(s.astype(np.int64)) for s in sums], part["groups"]],
-                    ["doc_id", *COUNTS, "n_best", "count_sum", "groups"],
-                )
+    found = listed.select("part", "at", "pairs").join(known, "pairs").select(F.col("part").alias("of"), "at", "n", "best")
+
+    def add_up(part: pa.Table, known: pa.Table) -> pa.Table:
+        flat = {name: part[name].combine_chunks().flatten() for name in ("doc_id", *COUNTS, "groups", "n_pairs")}
+        at, times = (np.frombuffer(b"".join(part[name].to_pylist()), np.int32) for name in ("pair_at", "times"))
+        document = np.repeat(np.arange(len(flat["doc_id"])), flat.pop("n_pairs").to_numpy())
+        for name, column in (("n_best", "best"), ("count_sum", "n")):
+            value = np.zeros(len(known), np.int64)
+            value[known["at"].to_numpy()] = known[column].to_numpy()
+            flat[name] = pa.array(np.bincount(document, times * value[at], len(flat["doc_id"])).astype(np.int64))
+        return pa.table({name: flat[name] for name in ("doc_id", *COUNTS, "n_best", "count_sum", "groups")})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"{c} long" for c in [*COUNTS, "n_best", "count_sum"])
-    return rest.mapInArrow(add_up, f"doc_id {kind}, {counts}, groups string")
+    pieces = parts.drop("pairs", "pair_documents").groupBy("part")
+    return pieces.cogroup(found.groupBy("of")).applyInArrow(add_up, f"doc_id {kind}, {counts}, groups string")

@@ -98,3 +98,12 @@ def test_alignment_equals_brute_force(table, rows, monkeypatch):
 
 def test_no_documents_give_no_rows(table):
     assert alignment.align(table.limit(0)).count() == token_counts.count_tokens(table.limit(0)).count() == 0
+
+
+def test_alignment_keeps_its_rows_small(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "PRODUCT_BYTES", 3_000)
+    table = spark.createDataFrame([(i, "" if i < 2 else "wind over stone " * 60) for i in range(40)], "doc_id long, text string").coalesce(1)
+    rows = alignment._linked_parts(table, vocabularies.vocabulary_folder(None), True).collect()
+    assert len({r["part"] for r in rows}) == 1 and sum(len(r["doc_id"]) for r in rows) == 40
+    assert max(len(r["doc_id"]) for r in rows) <= 6
+    assert sum(len(r["pairs"]) > 0 for r in rows) == 1
