@@ -44,3 +44,16 @@ def test_config_change_ranks_everything_again(spark, scratch, data_root):
     active = {r["source"] for r in flipped.where("is_active").collect()}
     expected_scope = staged.where("batch_id % 3 <> 0").where(F.col("source").isin(active)).count()
     assert run.counts["rows_in_staging_scope"] == expected_scope
+
+
+def test_replaced_months_are_read_without_the_whole_version(spark, scratch):
+    store, schema = PriceStore(spark, f"{scratch}/months"), "symbol string, trade_date date, close int"
+    rows = lambda *r: spark.createDataFrame([(s, dt.date(2026, m, 5), c) for s, m, c in r], schema)
+    june, july = dt.date(2026, 6, 1), dt.date(2026, 7, 1)
+    read = lambda months: store.read_version("prices", rows(("A", 6, 1)).schema, months=months)
+    closes = lambda months: sorted(r["close"] for r in read(months).collect())
+    store.write_version("prices", rows(("A", 6, 1), ("A", 7, 2), ("B", 7, 3)))
+    store.write_months("prices", rows(("A", 7, 20), ("B", 7, 30)), [july])
+    assert not any("/prices/" in path for path in read([july]).inputFiles())
+    assert closes([july]) == [20, 30] and closes([june]) == [1]
+    assert closes([june, july]) == closes(None) == [1, 20, 30] and closes([]) == []
