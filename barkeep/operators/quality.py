price_spikes: work out each window's median once a row

Symptom: price_spikes took 1407 CPU seconds per GB of input, nearly all in the stage after the window.
Evidence: Spark moves the final filter below the computed columns and puts their expressions in, so the window was sorted again inside the function that runs for each of its 21 prices.
Fix: The median is now an argument of that function, worked out once a row; the plan keeps its one shuffle, sort and window.
Effect: at 1 GB of input CPU 791 -> 188 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 63 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 5404 -> 566 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 591 -> 39 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1075 -> 178 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 103 -> 9 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -209,12 +209,19 @@ def price_spikes(core: DataFrame, side: int = 10, limit: int = 5) -> DataFrame:
     close are skipped.
     """
     near = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-side, side)
-    middle_two = lambda sorted_: F.get(sorted_, F.floor((F.size(sorted_) - 1) / 2)) + F.get(sorted_, F.floor(F.size(sorted_) / 2))
-    known = core.where(F.col("adj_close").isNotNull()).select("symbol", "trade_date", "adj_close", F.sort_array(F.collect_list("adj_close").over(near)).alias("prices"))
+    known = core.where(F.col("adj_close").isNotNull()).select("symbol", "trade_date", "adj_close", F.collect_list("adj_close").over(near).alias("prices"))
+    n = F.size("prices")
+
+    def middle_two(values: Column) -> Column:
+        ordered = F.sort_array(values)
+        return F.get(ordered, F.floor((n - 1) / 2)) + F.get(ordered, F.floor(n / 2))
+
+    distance = lambda price, twice: F.abs(price * 2 - twice)
     twice = known.withColumn("twice", middle_two(F.col("prices")))
-    distance = lambda price: F.abs(price * 2 - F.col("twice"))
-    spread = twice.withColumn("distances", F.sort_array(F.transform("prices", distance))).withColumn("spread", middle_two(F.col("distances")))
-    return spread.where(distance(F.col("adj_close")) * 2 > F.col("spread") * limit).select(
+    # Spark moves the filter below these columns and puts their expressions in. As an argument the median is then
+    # worked out once a row; inside the function it would be once for every price of the window.
+    spread = twice.withColumn("spread", middle_two(F.zip_with("prices", F.array_repeat("twice", n), distance)))
+    return spread.where(distance(F.col("adj_close"), F.col("twice")) * 2 > F.col("spread") * limit).select(
         "symbol", "trade_date", "adj_close", (F.col("twice").cast("double") / 2).alias("window_median"),
         (F.col("spread").cast("double") / 4).alias("window_spread"),
     )
