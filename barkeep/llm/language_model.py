@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barkeep.llm.mixing import word_count
@@ -220,6 +220,17 @@ def context_model(totals: DataFrame) -> DataFrame:
     return by_pair.cogroup(above.groupBy("pair")).applyInArrow(lambda a, b: tree(a, b), "code long, log_p double")
 
 
+def _part_numbers(spark: SparkSession, parts: int) -> list[int]:
+    """Numbers for ``parts`` parts that Spark deals to as many partitions, one to each.
+
+    Consecutive numbers would share partitions at random, and a task sorts all it gets at once.
+    """
+    number = F.col("id").cast("int")
+    # So many candidates that no partition stays without one.
+    each = spark.range(32 * parts).groupBy(F.pmod(F.hash(number), F.lit(parts))).agg(F.min(number).alias("number"))
+    return sorted(r["number"] for r in each.collect())
+
+
 def score(documents: DataFrame) -> DataFrame:
     """Score documents (``doc_id``, ``text``, ``train``) by models of those with ``train``.
 
@@ -232,8 +243,9 @@ def score(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text", "train")
     length = word_count(F.col("text")) + 1
     rows, trained = documents.agg(F.count("*"), F.coalesce(F.sum(F.when(F.col("train"), length)), F.lit(0))).first()
-    parts = max(1, math.ceil(rows / PART_ROWS))
-    dealt = documents.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
+    numbers = _part_numbers(documents.sparkSession, max(1, math.ceil(rows / PART_ROWS)))
+    parts = len(numbers)
+    dealt = documents.withColumn("part", F.get(F.lit(numbers), F.pmod(F.xxhash64("doc_id"), F.lit(parts)))).repartition(parts, "part")
 
     def listed(table: pa.Table) -> pa.Table:
         codes, counts = _listed(table)
@@ -275,7 +287,7 @@ def score(documents: DataFrame) -> DataFrame:
         ((F.col("code") < 0) & (F.col("total") > 0) & (F.col("place") == 1)).alias("new"),
     )
     schema = "doc_id long, train boolean, n_tokens long, n_known long, known_words long, base double, score double, size long"
-    rows = dealt.groupBy("part").cogroup(values.groupBy("part")).applyInArrow(lambda a, b: scored(a, b), schema).checkpoint()
+    rows = dealt.groupBy("part").cogroup(values.repartition(parts, "part").groupBy("part")).applyInArrow(lambda a, b: scored(a, b), schema).checkpoint()
     vocabulary = rows.agg(F.coalesce(F.sum("known_words"), F.lit(0))).first()[0]
     everything = math.log10(trained + 0.1 * (vocabulary + 1))
     return rows.select(

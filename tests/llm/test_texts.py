@@ -192,6 +192,20 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert abs(got[100]["base_score"] - got[101]["base_score"]) < 1e-6 and got[100]["score"] > got[101]["score"] + 3
 
 
+def test_each_part_is_scored_by_a_task_of_its_own_with_the_same_results(spark, monkeypatch):
+    rows = [(i, f"red fox {i % 7} ran far {i % 3}", i % 4 > 0) for i in range(60)]
+    rows += [(None, "red fox", True), (None, None, False), (5, "red fox 5 ran far 2", True), (61, "", True), (62, None, True)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    whole = language_model.score(documents).collect()
+    monkeypatch.setattr(language_model, "PART_ROWS", 6)
+    parts = math.ceil(len(rows) / 6)
+    found = language_model.score(documents)
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count_distinct(part).alias("parts")).collect()
+    assert len(tasks) == parts and all(t["parts"] == 1 for t in tasks)
+
+
 def test_pieces_give_the_tokens_back_and_fill_sequences(documents, texts):
     import os
 
