op11_token_alignment: add up common id pairs where their links are stored

Symptom: The query shuffled 80 MB for 0.10 GB of documents.
Evidence: 66 MB of it were the links of every document, moved only to meet the sums of their id pairs.
Fix: Every task gets the sums of the 131,072 commonest pairs (2 MB at any corpus size) and adds them up in place; only links of rarer pairs are shuffled to meet their sums.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1281 -> 1270 s, shuffle 0.42 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.96 GB, longest task 107 -> 109 s, peak JVM execution memory of a task 109 -> 35 MB; at 6 GB of input CPU 10630 -> 10305 s, shuffle 4.15 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 9.64 GB, longest task 270 -> 252 s, peak JVM execution memory of a task 185 -> 84 MB; with hot keys, at 0.6 GB of input CPU 575 -> 522 s, shuffle 0.25 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 105 -> 36 MB.

@@ -7,21 +7,24 @@ end at one byte, the text falls into groups, and products of the tokens'
 incidence with groups count what each group links.
 
 Documents are handled in parts of a few megabytes. A part lists its distinct id
-pairs once; Spark adds up in how many documents each pair is linked and takes
-the sums back to the parts. No task ever holds the pairs of the corpus, and a
-part is stored in pieces, so that no row is large.
+pairs once, and Spark adds up in how many documents each pair is linked. Few
+pairs make up most links: every task gets the sums of the ``COMMON`` commonest
+and adds them up where the links are stored. Only links of rarer pairs go
+through a shuffle, to meet their sums part by part. No task ever holds the pairs
+of the corpus, and a part is stored in pieces, so that no row is large.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +36,9 @@ PIECES = "piece_bpe_32k.model"
 PRODUCT_BYTES = 1 << 18  # texts whose links are worked out in one product
 PART_BYTES = 1 << 22  # texts whose id pairs are listed together
 ROW_GROUP_BYTES = 1 << 24
+COMMON = 1 << 17  # id pairs whose sums every task holds: 2 MB, however large the corpus
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_group_links"]
+SUMS = {"n_best": "best", "count_sum": "n"}  # by document, of what is known of each linked pair
 
 
 class Rows(NamedTuple):
@@ -164,31 +169,29 @@ def _pieces(texts: pa.Array, limit: int) -> Iterator[tuple[int, list[str]]]:
 
 
 def _linked_parts(documents: DataFrame, folder: str, digest: bool) -> DataFrame:
-    """One row a piece of a part: the results of its documents so far, and which of the part's distinct id pairs each links.
+    """One row a piece of a part: the results of its documents so far, and the id pairs that each links.
 
-    The part's pairs themselves stand in the first of its rows.
+    The part's distinct pairs stand in the first of its rows.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = ", ".join([
         "part long", f"doc_id array<{kind}>", *[f"{c} array<bigint>" for c in COUNTS], "groups array<string>",
-        "n_pairs array<int>", "pair_at binary", "times binary", "pairs array<bigint>", "pair_documents array<int>",
+        "n_pairs array<int>", "linked binary", "times binary", "pairs array<bigint>", "pair_documents array<int>",
     ])
-    names = ["part", "doc_id", *COUNTS, "groups", "n_pairs", "pair_at", "times", "pairs", "pair_documents"]
+    names = ["part", "doc_id", *COUNTS, "groups", "n_pairs", "linked", "times", "pairs", "pair_documents"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, part = Aligner(folder, digest), TaskContext.get().partitionId() << 33
         held, size = [], 0
 
         def close() -> Iterator[pa.RecordBatch]:
-            distinct, pair_at, uses = np.unique(np.concatenate([pairs for *_, pairs, _ in held]), return_inverse=True, return_counts=True)
-            end = 0
+            distinct, uses = np.unique(np.concatenate([pairs for *_, pairs, _ in held]), return_counts=True)
             for number, (ids, results, texts, pairs, times) in enumerate(held):
-                start, end = end, end + len(pairs)
                 lists = [
                     ids, *[pa.array(results[c], pa.int64()) for c in COUNTS], pa.array(results["groups"], pa.string()),
                     pa.array(np.bincount(texts, minlength=len(ids)).astype(np.int32)),
                 ]
-                numbers = [pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (pair_at[start:end], times)]
+                numbers = [pa.array([x.astype(np.uint32).tobytes()], pa.binary()) for x in (pairs, times)]
                 listed = [pa.array(x if number == 0 else x[:0]) for x in (distinct, uses.astype(np.int32))]
                 one = lambda column: pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
                 yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *map(one, lists), *numbers, *map(one, listed)], names)
@@ -206,6 +209,43 @@ def _linked_parts(documents: DataFrame, folder: str, digest: bool) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(link, schema)
 
 
+def _common_sums(common: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Documents with their sums over ``common`` pairs, and with the other pairs that they link."""
+    # The last entry stands for every pair above the others.
+    pairs = np.append(common["pairs"].to_numpy(), 1 << 32)
+    values = {name: np.append(common[of].to_numpy(), 0) for name, of in SUMS.items()}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+            found = {name: piece[name].flatten() for name in ("doc_id", *COUNTS, "groups")}
+            n = len(found["doc_id"])
+            linked, times = (np.frombuffer(piece[name][0].as_py(), np.uint32).astype(np.int64) for name in ("linked", "times"))
+            document = np.repeat(np.arange(n), piece["n_pairs"].flatten())
+            at = np.searchsorted(pairs, linked)
+            rare = pairs[at] != linked
+            for name, value in values.items():
+                found[name] = pa.array(np.bincount(document, np.where(rare, 0, times * value[at]), n).astype(np.int64))
+            starts = pa.array(np.append(0, np.cumsum(np.bincount(document[rare], minlength=n))), pa.int32())
+            found["pairs"] = pa.ListArray.from_arrays(starts, linked[rare])
+            found["times"] = pa.ListArray.from_arrays(starts, times[rare].astype(np.int32))
+            names = ["doc_id", *COUNTS, *SUMS, "groups", "pairs", "times"]
+            yield pa.RecordBatch.from_arrays([pa.repeat(piece["part"][0], n), *[found[name] for name in names]], ["part", *names])
+
+    return add_up
+
+
+def _add_rare(documents: pa.Table, known: pa.Table) -> pa.Table:
+    """A part's documents, with what is ``known`` of their remaining pairs added to their sums."""
+    known, pairs = known.sort_by("pairs"), documents["pairs"].combine_chunks()
+    document, times = np.asarray(pc.list_parent_indices(pairs)), np.asarray(documents["times"].combine_chunks().flatten())
+    at = np.searchsorted(known["pairs"].to_numpy(), pairs.flatten())
+    sums = {
+        name: pc.add(documents[name], pa.array(np.bincount(document, times * known[of].to_numpy()[at], len(documents)).astype(np.int64)))
+        for name, of in SUMS.items()
+    }
+    return pa.table({name: sums.get(name, documents[name]) for name in ("doc_id", *COUNTS, *SUMS, "groups")})
+
+
 def align(documents: DataFrame, folder: str | None = None, digest: bool = False) -> DataFrame:
     """Align a byte-level and a piece tokenizer over every whole ``text``, one row a document.
 
@@ -225,23 +265,16 @@ def align(documents: DataFrame, folder: str | None = None, digest: bool = False)
     # Readers take a row group's wide rows at once, so groups are small.
     _linked_parts(documents, vocabulary_folder(folder), digest).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     parts = spark.read.parquet(path)
-    listed = parts.select("part", F.posexplode(F.arrays_zip("pairs", "pair_documents")).alias("at", "entry")).select("part", "at", "entry.*")
+    listed = parts.select("part", F.explode(F.arrays_zip("pairs", "pair_documents")).alias("entry")).select("part", "entry.*")
     # One id has at most as many partners as the other vocabulary has ids, so its window is bounded.
     partners = Window.partitionBy(F.shiftright("pairs", 16))
-    known = listed.groupBy("pairs").agg(F.sum("pair_documents").alias("n")).withColumn("best", F.col("n") == F.max("n").over(partners))
-    found = listed.select("part", "at", "pairs").join(known, "pairs").select(F.col("part").alias("of"), "at", "n", "best")
-
-    def add_up(part: pa.Table, known: pa.Table) -> pa.Table:
-        flat = {name: part[name].combine_chunks().flatten() for name in ("doc_id", *COUNTS, "groups", "n_pairs")}
-        at, times = (np.frombuffer(b"".join(part[name].to_pylist()), np.int32) for name in ("pair_at", "times"))
-        document = np.repeat(np.arange(len(flat["doc_id"])), flat.pop("n_pairs").to_numpy())
-        for name, column in (("n_best", "best"), ("count_sum", "n")):
-            value = np.zeros(len(known), np.int64)
-            value[known["at"].to_numpy()] = known[column].to_numpy()
-            flat[name] = pa.array(np.bincount(document, times * value[at], len(flat["doc_id"])).astype(np.int64))
-        return pa.table({name: flat[name] for name in ("doc_id", *COUNTS, "n_best", "count_sum", "groups")})
-
+    known = listed.groupBy("pairs").agg(F.sum("pair_documents").alias("n")).withColumn("best", F.col("n") == F.max("n").over(partners)).checkpoint()
+    common = known.orderBy(F.desc("n"), "pairs").limit(COMMON).toArrow().sort_by("pairs")
+    rare = listed.join(F.broadcast(spark.createDataFrame(common.select(["pairs"]))), "pairs", "left_anti")
+    found = rare.join(known, "pairs").select(F.col("part").alias("of"), "pairs", "n", "best")
     kind = documents.schema["doc_id"].dataType.simpleString()
-    counts = ", ".join(f"{c} long" for c in [*COUNTS, "n_best", "count_sum"])
-    pieces = parts.drop("pairs", "pair_documents").groupBy("part")
-    return pieces.cogroup(found.groupBy("of")).applyInArrow(add_up, f"doc_id {kind}, {counts}, groups string")
+    counts = ", ".join(f"{c} long" for c in [*COUNTS, *SUMS])
+    settled = parts.drop("pairs", "pair_documents").mapInArrow(
+        _common_sums(common), f"part long, doc_id {kind}, {counts}, groups string, pairs array<long>, times array<int>"
+    )
+    return settled.groupBy("part").cogroup(found.groupBy("of")).applyInArrow(_add_rare, f"doc_id {kind}, {counts}, groups string")

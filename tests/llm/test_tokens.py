@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barkeep.llm import alignment, packing, token_counts, vocabularies
@@ -96,6 +97,26 @@ def test_alignment_equals_brute_force(table, rows, monkeypatch):
     assert Counter(tuple(r) for r in alignment.align(table).collect()) == want
 
 
+@pytest.mark.parametrize("common", [1, 300])
+def test_rare_and_common_pairs_add_up_alike(table, monkeypatch, common):
+    monkeypatch.setattr(alignment, "PART_BYTES", 20_000)
+    monkeypatch.setattr(alignment, "PRODUCT_BYTES", 3_000)
+    want = Counter(tuple(r) for r in alignment.align(table, digest=True).collect())
+    monkeypatch.setattr(alignment, "COMMON", common)
+    assert Counter(tuple(r) for r in alignment.align(table, digest=True).collect()) == want
+
+
+def test_links_of_common_pairs_are_added_up_where_they_are_stored(spark):
+    rows = [(1, "wind over stone " * 9), (None, None), (1, ""), (2, "wind over water"), (2, "wind over water")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = alignment._linked_parts(documents, vocabularies.vocabulary_folder(None), True).toArrow()
+    pairs = pieces["pairs"].combine_chunks().flatten()
+    common = pa.table({"pairs": pairs, "n": [3] * len(pairs), "best": [True] * len(pairs)})
+    found = pa.Table.from_batches(alignment._common_sums(common)(pieces.to_batches())).to_pylist()
+    assert [r["doc_id"] for r in found] == [i for i, _ in rows] and sum(r["n_links"] > 0 for r in found) == 3
+    assert all(r["pairs"] == r["times"] == [] and r["n_best"] == r["n_links"] and r["count_sum"] == 3 * r["n_links"] for r in found)
+
+
 def test_no_documents_give_no_rows(table):
     assert alignment.align(table.limit(0)).count() == token_counts.count_tokens(table.limit(0)).count() == 0
 
